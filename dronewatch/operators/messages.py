@@ -45,7 +45,9 @@ def valid_alerts(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 def rejects(decoded: DataFrame) -> DataFrame:
     """The quarantine rows of a decoded frame: partition, offset, value unchanged, reason."""
-    return decoded.filter(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
+    pos = [F.col(c) if c in decoded.columns else F.lit(None).cast(t).alias(c)
+           for c, t in (("partition", "int"), ("offset", "bigint"))]
+    return decoded.filter(F.col("reason").isNotNull()).select(*pos, "value", "reason")
 
 
 def report_rejects(messages: DataFrame) -> DataFrame:
