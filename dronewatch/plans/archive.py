@@ -12,6 +12,19 @@ _IN_RANGE = ("(NOT isnan(latitude) AND latitude BETWEEN -90 AND 90 "
              "AND NOT isnan(longitude) AND longitude BETWEEN -180 AND 180)")
 
 
+def lake_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The whole archive with its declared report schema."""
+    return report_lake(spark, root)
+
+
+def alerting_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Archived reports that meet the alert rule (the rule reaches the Parquet scan)."""
+    return analytics.alerting(report_lake(spark, root))
+
+
+ALERTING_REPORTS_SQL = f"SELECT * FROM report_lake WHERE {_ALERT}"
+
+
 def summary_stats(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, sample deviation, min and max of danger_level and survivors."""
     return analytics.summary_stats(report_lake(spark, root))

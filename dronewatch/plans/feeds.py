@@ -34,6 +34,24 @@ def feed_alerts(spark: SparkSession, root: str) -> DataFrame:
     return alert_ops.build_alerts(messages.valid_reports(report_feed(spark, root)))
 
 
+def report_topic_records(spark: SparkSession, root: str) -> DataFrame:
+    """The report topic's records (topic, partition, offset, timestamp, key, value) as a batch."""
+    from dronewatch.sources.topics import read_topic
+    from dronewatch.sources.tables import REPORT_FEED, table_glob
+    return read_topic(spark, table_glob(root, REPORT_FEED))
+
+
+def feed_alert_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The alert-topic messages (unkeyed compact JSON) the report feed gives rise to."""
+    return messages.encode_alerts(feed_alerts(spark, root))
+
+
+def feed_notifications(spark: SparkSession, root: str, sender: str = "alerts@drone-monitor.example",
+                       recipient: str = "rescue-team@drone-monitor.example") -> DataFrame:
+    """One outbox row per valid alert of the alert feed, as a batch."""
+    return alert_ops.build_notifications(messages.valid_alerts(alert_feed(spark, root)), sender, recipient)
+
+
 def report_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine: report_feed rows that do not decode, with the reason; stored, then read back."""
     return _write_read(spark, messages.report_rejects(report_feed(spark, root)), "report_rejects")

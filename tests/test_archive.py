@@ -41,6 +41,7 @@ ORACLES = {
     "report_replays": (feeds.report_replays, feeds.REPORT_REPLAYS_SQL),
     "latest_commits": (feeds.latest_commits, feeds.LATEST_COMMITS_SQL),
     "consumer_lag": (feeds.consumer_lag, feeds.CONSUMER_LAG_SQL),
+    "alerting_reports": (archive.alerting_reports, archive.ALERTING_REPORTS_SQL),
 }
 
 
