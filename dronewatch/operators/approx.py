@@ -21,10 +21,6 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def distinct_count(values: DataFrame, col: str, rsd: float = DISTINCT_RSD):
-    return F.approx_count_distinct(F.col(col), rsd)
-
-
 def approx_distinct_ids(lake: DataFrame, feed_reports: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct ids in the lake, in the feed and in both together.
 

@@ -176,6 +176,6 @@ def stream_ids_known_in_lake(spark: SparkSession, root: str, run: str | None = N
     run = run or new_run_folder(spark, "stream_ids_known_in_lake")
     lake_ids = report_lake(spark, root).groupBy("id").agg(F.count(F.lit(1)).alias("lake_rows"))
     hits = _valid(spark, root).join(lake_ids, "id").select("partition", "offset", "id", "lake_rows")
-    jobs.await_all(jobs._file_query(hits, f"{run}/out", f"{run}/checkpoint", jobs.AVAILABLE_NOW))
+    jobs.await_all(jobs.file_query(hits, f"{run}/out", f"{run}/checkpoint", jobs.AVAILABLE_NOW))
     return spark.read.schema("partition int, offset bigint, id string, lake_rows bigint").parquet(f"{run}/out")
 

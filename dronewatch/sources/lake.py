@@ -72,14 +72,13 @@ def with_day_cell(reports: DataFrame, cell_deg: int = 10) -> DataFrame:
 def write_by_day_cell(reports: DataFrame, path: str, cell_deg: int = 10) -> None:
     """Write the lake partitioned by day, cell_lat and cell_lon.
 
-    Rows are first clustered by the partition values, so each task writes
-    few partition folders and each folder receives few, large files. A
-    salt of the row's hash spreads a crowded (day, cell) over several
-    tasks instead of one.
+    Rows are clustered by the partition values with a REBALANCE, so each
+    folder is written by as few tasks as possible; adaptive execution
+    splits a crowded (day, cell) over several tasks of the advisory size
+    and merges small ones, so neither skew nor tiny tasks arise.
     """
     laid = with_day_cell(reports, cell_deg)
-    salt = F.pmod(F.xxhash64(*REPORT_COLUMNS), F.lit(8))
-    (laid.repartition("day", "cell_lat", "cell_lon", salt)
+    (laid.hint("rebalance", "day", "cell_lat", "cell_lon")
      .write.mode("errorifexists").partitionBy("day", "cell_lat", "cell_lon").parquet(path))
 
 

@@ -25,8 +25,9 @@ AVAILABLE_NOW = {"availableNow": True}
 ARCHIVE_EVERY_5S = {"processingTime": "5 seconds"}
 
 
-def _file_query(df: DataFrame, path: str, checkpoint: str, trigger: dict, name: str | None = None,
+def file_query(df: DataFrame, path: str, checkpoint: str, trigger: dict, name: str | None = None,
                 fmt: str = "parquet") -> StreamingQuery:
+    """Append a stream to a file sink (exactly-once through the checkpoint)."""
     w = df.writeStream.format(fmt).option("checkpointLocation", checkpoint).trigger(**trigger)
     if name:
         w = w.queryName(name)
@@ -41,7 +42,7 @@ def archive_strict(records: DataFrame, lake_path: str, checkpoint: str,
     the lake, while earlier batches stay. A restart meets the same message
     again and fails again.
     """
-    return _file_query(messages.strict_reports(records), lake_path, checkpoint, trigger)
+    return file_query(messages.strict_reports(records), lake_path, checkpoint, trigger)
 
 
 def archive_lenient(records: DataFrame, lake_path: str, rejects_path: str, checkpoint: str,
@@ -49,8 +50,8 @@ def archive_lenient(records: DataFrame, lake_path: str, rejects_path: str, check
     """Append valid reports to the lake and quarantine undecodable messages with a reason."""
     good = messages.valid_reports(records)
     bad = messages.report_rejects(records)
-    return [_file_query(good, lake_path, f"{checkpoint}/lake", trigger),
-            _file_query(bad, rejects_path, f"{checkpoint}/rejects", trigger)]
+    return [file_query(good, lake_path, f"{checkpoint}/lake", trigger),
+            file_query(bad, rejects_path, f"{checkpoint}/rejects", trigger)]
 
 
 def publish_alerts(records: DataFrame, alert_topic_path: str, rejects_path: str, checkpoint: str,
@@ -58,8 +59,8 @@ def publish_alerts(records: DataFrame, alert_topic_path: str, rejects_path: str,
     """Turn report messages into alert messages (unkeyed compact JSON) on the alert topic."""
     out = messages.encode_alerts(alert_ops.build_alerts(messages.valid_reports(records)))
     bad = messages.report_rejects(records)
-    return [_file_query(out, alert_topic_path, f"{checkpoint}/alerts", trigger),
-            _file_query(bad, rejects_path, f"{checkpoint}/rejects", trigger)]
+    return [file_query(out, alert_topic_path, f"{checkpoint}/alerts", trigger),
+            file_query(bad, rejects_path, f"{checkpoint}/rejects", trigger)]
 
 
 def notify(alert_records: DataFrame, outbox_path: str, rejects_path: str, checkpoint: str,
@@ -67,8 +68,8 @@ def notify(alert_records: DataFrame, outbox_path: str, rejects_path: str, checkp
     """Append one outbox notification per decodable alert; quarantine the rest."""
     outbox = alert_ops.build_notifications(messages.valid_alerts(alert_records), sender, recipient)
     bad = messages.alert_rejects(alert_records)
-    return [_file_query(outbox, outbox_path, f"{checkpoint}/outbox", trigger),
-            _file_query(bad, rejects_path, f"{checkpoint}/rejects", trigger)]
+    return [file_query(outbox, outbox_path, f"{checkpoint}/outbox", trigger),
+            file_query(bad, rejects_path, f"{checkpoint}/rejects", trigger)]
 
 
 def first_seen_reports(records: DataFrame, out_path: str, checkpoint: str,
@@ -80,7 +81,7 @@ def first_seen_reports(records: DataFrame, out_path: str, checkpoint: str,
     store provider so that state lives on local disk, not the JVM heap.
     """
     firsts = messages.valid_reports(records).dropDuplicates(["id"])
-    return _file_query(firsts, out_path, checkpoint, trigger)
+    return file_query(firsts, out_path, checkpoint, trigger)
 
 
 def aggregate_updates(aggregated: DataFrame, out_path: str, checkpoint: str,

@@ -114,6 +114,7 @@ def test_latest_per_id_tie_break(spark):
 
 def test_upsert_prefers_feed_then_latest_position(spark):
     t = dt.datetime(2024, 1, 1)
+    # Made-up lake and feed versions of the same ids, all made at the same time.
     lake = spark.createDataFrame([("a", t, 1.0, 1.0, "lake", 1, 1), ("c", t, 1.0, 1.0, "lake", 1, 1)], REPORT)
     feed = spark.createDataFrame(
         [(0, 5, "a", t, 1.0, 1.0, "feed-early", 1, 1), (1, 2, "a", t, 1.0, 1.0, "feed-late", 1, 1),
