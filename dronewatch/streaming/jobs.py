@@ -97,7 +97,9 @@ def finalized_hourly_counts(records: DataFrame, out_path: str, checkpoint: str,
 
     The watermark trails the largest report time seen by `lateness`; a
     window is written once the watermark passes its end, and reports
-    arriving for an already-finalized window are dropped.
+    arriving for an already-finalized window are dropped. As everywhere in
+    Structured Streaming, a micro-batch judges late rows by the watermark
+    of the batch before it and closes windows with its own.
     """
     # Event-time watermarks need a zoned timestamp: report time is taken as UTC wall-clock.
     valid = (messages.valid_reports(records).withColumn("event_time", ntz_to_instant("created"))
