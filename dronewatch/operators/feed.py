@@ -53,18 +53,28 @@ def rejects_by_hour(decoded: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("reject_count")))
 
 
-def offset_gaps(records: DataFrame) -> DataFrame:
+def offset_gaps(records: DataFrame, block: int = 1 << 20) -> DataFrame:
     """Runs of missing offsets strictly between consecutive present offsets of a partition.
 
-    Distinct offsets are ordered inside each partition with lag(). A topic
-    partition is the unit of order, so the window is partitioned exactly as
-    the topic is; each window task sorts one topic partition's offsets
-    (8-byte values), not its messages.
+    A topic partition can hold a large share of all records (one drone that
+    never renews its id fills one partition), so offsets are not sorted per
+    partition. They are cut into blocks of `block` consecutive offsets:
+    gaps inside a block come from lag() over that block's distinct offsets
+    (at most `block` values per window group), and gaps between blocks from
+    lag() over one (min, max) summary row per non-empty block.
     """
-    offs = records.select("partition", "offset").distinct()
-    w = Window.partitionBy("partition").orderBy("offset")
-    prev = offs.withColumn("prev", F.lag("offset").over(w))
-    return (prev.filter(F.col("offset") - F.col("prev") > 1)
+    offs = (records.select("partition", "offset").distinct()
+            .withColumn("blk", F.floor(F.col("offset") / F.lit(block))))
+    inner_w = Window.partitionBy("partition", "blk").orderBy("offset")
+    inner = (offs.withColumn("prev", F.lag("offset").over(inner_w))
+             .filter(F.col("offset") - F.col("prev") > 1)
+             .select("partition", "prev", "offset"))
+    ends = offs.groupBy("partition", "blk").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    outer_w = Window.partitionBy("partition").orderBy("blk")
+    across = (ends.withColumn("prev", F.lag("hi").over(outer_w))
+              .filter(F.col("lo") - F.col("prev") > 1)
+              .select("partition", "prev", F.col("lo").alias("offset")))
+    return (inner.unionByName(across)
             .select("partition", (F.col("prev") + 1).alias("gap_start"), (F.col("offset") - 1).alias("gap_end"))
             .withColumn("missing_count", F.col("gap_end") - F.col("gap_start") + 1))
 

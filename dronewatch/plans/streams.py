@@ -169,13 +169,16 @@ def stream_cell_alerts(spark: SparkSession, root: str, run: str | None = None) -
 def stream_ids_known_in_lake(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Incoming reports whose id already exists in the archive, with how many lake rows carry it.
 
-    The lake side is reduced to one row per id (a partial aggregate) before
-    the stream-static join, so each micro-batch joins against id counts,
-    not against the lake's rows.
+    The lake is reduced once, at start, to one row per id (a partial
+    aggregate) and stored as a table bucketed by id. Each micro-batch then
+    joins against that table: only the batch's own rows are shuffled to the
+    buckets, and the lake is never rescanned per batch.
     """
     run = run or new_run_folder(spark, "stream_ids_known_in_lake")
-    lake_ids = report_lake(spark, root).groupBy("id").agg(F.count(F.lit(1)).alias("lake_rows"))
-    hits = _valid(spark, root).join(lake_ids, "id").select("partition", "offset", "id", "lake_rows")
+    table = "dronewatch_lake_ids_" + run.rsplit("/", 1)[-1]
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (report_lake(spark, root).groupBy("id").agg(F.count(F.lit(1)).alias("lake_rows"))
+     .write.bucketBy(buckets, "id").sortBy("id").option("path", f"{run}/lake_ids").saveAsTable(table))
+    hits = _valid(spark, root).join(spark.table(table), "id").select("partition", "offset", "id", "lake_rows")
     jobs.await_all(jobs.file_query(hits, f"{run}/out", f"{run}/checkpoint", jobs.AVAILABLE_NOW))
     return spark.read.schema("partition int, offset bigint, id string, lake_rows bigint").parquet(f"{run}/out")
-

@@ -140,3 +140,10 @@ def test_rejects_and_reasons_agree(spark, data_dir, scale):
     by = {(r[0], r[1]): r[2] for r in feeds.feed_reject_reasons(spark, root).collect()}
     assert sum(by.values()) == rej.count()
     assert set(r for _, r in by) <= {"malformed", "missing_field", "bad_timestamp"}
+
+
+@pytest.mark.parametrize("block", [7, 100])
+def test_offset_gaps_do_not_depend_on_block_size(spark, data_dir, block):
+    from dronewatch.operators import feed
+    records = report_feed(spark, f"{data_dir}/odd")
+    assert sorted(feed.offset_gaps(records, block).collect()) == sorted(feed.offset_gaps(records).collect())

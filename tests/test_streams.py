@@ -53,3 +53,14 @@ def test_dedup_by_id_keeps_each_id_once(spark, data_dir):
     got = streams.stream_dedup_by_id(spark, root)
     ids = messages.valid_reports(report_feed(spark, root)).select("id").distinct()
     assert got.count() == ids.count() == got.select("id").distinct().count()
+
+
+def test_ids_known_in_lake_equals_batch_join(spark, data_dir):
+    from pyspark.sql import functions as F
+    from dronewatch.sources.tables import report_lake
+    root = f"{data_dir}/odd"
+    got = streams.stream_ids_known_in_lake(spark, root)
+    counts = report_lake(spark, root).groupBy("id").agg(F.count(F.lit(1)).alias("lake_rows"))
+    want = (messages.valid_reports(report_feed(spark, root), extra=("partition", "offset"))
+            .join(counts, "id").select("partition", "offset", "id", "lake_rows"))
+    assert _same(got, want) and got.count() > 0
