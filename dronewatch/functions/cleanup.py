@@ -23,11 +23,13 @@ def clean_text(s: str | None) -> str | None:
     return unicodedata.normalize("NFKC", s).strip().lower()
 
 
-@pandas_udf("string")
 def _clean_series(values: pd.Series) -> pd.Series:
     return values.map(clean_text)
 
 
 def clean_event_type(col: Column) -> Column:
-    """Column form of clean_text, evaluated on Arrow batches."""
-    return _clean_series(col)
+    """Column form of clean_text, evaluated on Arrow batches.
+
+    The pandas UDF is built on use, since building it needs a running session.
+    """
+    return pandas_udf(_clean_series, "string")(col)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from dronewatch.functions.rules import (is_known_event_type, latitude_in_range,
                                         longitude_in_range, position_in_range, raises_alert)
-from dronewatch.schemas import REPORT_COLUMNS
+from dronewatch.functions.cleanup import clean_event_type
+from dronewatch.schemas import KNOWN_EVENT_TYPES, REPORT_COLUMNS
 
 _STATS = ("count", "mean", "stddev", "min", "max")
 
@@ -233,8 +234,6 @@ def unknown_event_types(reports: DataFrame, known=None) -> DataFrame:
     batched pandas function over the distinct spellings only, since Spark
     has no NFKC expression.
     """
-    from dronewatch.functions.cleanup import clean_event_type
-    from dronewatch.schemas import KNOWN_EVENT_TYPES
     known = tuple(known or KNOWN_EVENT_TYPES)
     counts = (reports.filter(~F.col("event_type").isin(*known))
               .groupBy("event_type").agg(F.count(F.lit(1)).alias("report_count")))

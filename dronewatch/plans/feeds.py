@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from dronewatch.operators import alerts as alert_ops
 from dronewatch.operators import approx, feed, messages
-from dronewatch.schemas import ALERT_COLUMNS, REPORT_COLUMNS
-from dronewatch.sources.tables import alert_feed, consumer_commits, report_feed, report_lake
+from dronewatch.schemas import ALERT_COLUMNS
+from dronewatch.sources.tables import (REPORT_FEED, alert_feed, consumer_commits, report_feed, report_lake,
+                                       table_glob)
+from dronewatch.sources.topics import read_topic
 from dronewatch.sources.workdir import new_run_folder
 
 _TOPIC_COLS = ("partition", "offset", "timestamp")
@@ -36,8 +38,6 @@ def feed_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def report_topic_records(spark: SparkSession, root: str) -> DataFrame:
     """The report topic's records (topic, partition, offset, timestamp, key, value) as a batch."""
-    from dronewatch.sources.topics import read_topic
-    from dronewatch.sources.tables import REPORT_FEED, table_glob
     return read_topic(spark, table_glob(root, REPORT_FEED))
 
 
