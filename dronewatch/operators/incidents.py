@@ -6,19 +6,25 @@ and their times differ by at most `max_gap`. An incident is a connected
 component of two or more reports.
 
 Linking every pair of nearby reports would emit all pairs inside a busy
-cell. Instead each report links only to its nearest earlier report in
-each of the nine cells around it (its own included). This keeps exactly
-the same components: if u (in cell c) and v are linked and u comes first,
-the latest report w of cell c that is not after v lies between u and v
-in time, so w is linked to v, and u reaches w through the reports of
-cell c between them, whose consecutive gaps are no larger than w - u.
-That gives at most nine edges per report.
-
-The nearest earlier report is found with a window over (type, cell,
-time bucket of width max_gap), with a look-up of the previous bucket's
-latest report when the bucket has none. Components are then found by
-min-label propagation with pointer jumping, one checkpointed DataFrame
-per round, until no label changes.
+cell. Instead time is cut into slots of max_gap / 64. Reports of one cell
+and one slot are all linked to each other, so each such group is joined to
+its smallest member only. Beyond that a report links to
+
+* the smallest member of the same slot in each of the eight cells around
+  it (all of them are linked to it), and
+* in each of the nine cells (its own included), the latest report of an
+  earlier slot, if that one is close enough.
+
+These edges keep exactly the components of the full link relation: if u
+and v link and u comes first, the latest report w of u's cell before v's
+slot lies between u and v in time, so w links to v, and u reaches w through
+the reports of its cell between them, whose consecutive gaps are no larger
+than w - u. Every step is an aggregate or a join against one row per
+(type, cell, slot); the only window runs over those slot rows of a cell,
+so no task ever sorts the reports of a crowded cell or slot.
+
+Components are then found by min-label propagation with pointer jumping,
+one checkpointed DataFrame per round, until no label changes.
 """
 
 from __future__ import annotations
@@ -46,37 +52,39 @@ def incident_vertices(reports: DataFrame) -> DataFrame:
             .checkpoint())
 
 
+SLOTS_PER_GAP = 64
+
+
 def link_edges(vertices: DataFrame, max_gap_us: int = SIX_HOURS_US) -> DataFrame:
-    """Edges (src, dst): each vertex to its nearest earlier vertex in each of the nine cells."""
-    v = vertices.select("event_type", "cl", "co", "t", "vid",
-                        F.floor(F.col("t") / F.lit(max_gap_us)).alias("b"))
-    actual = v.select("event_type", "cl", "co", "b", "t", "vid",
-                      F.lit(0).alias("probe"), F.lit(None).cast("long").alias("src"))
+    """Edges (src, dst) whose connected components equal those of the full link relation.
+
+    Every report sends nine probes, one per cell around it, keyed by
+    (type, cell, slot). One table holds, per such key, the smallest member
+    of the slot group (rep) and the latest report of an earlier slot of
+    that cell (prev); a single join of probes with it gives all edges.
+    """
+    slot_us = max(1, max_gap_us // SLOTS_PER_GAP)
+    key = ["event_type", "cl", "co", "s"]
+    v = vertices.select("event_type", "cl", "co", "t", "vid", F.floor(F.col("t") / F.lit(slot_us)).alias("s"))
     shifts = F.explode(F.array(*[F.struct(F.lit(dl).alias("dl"), F.lit(do).alias("do"))
                                  for dl in (-1, 0, 1) for do in (-1, 0, 1)]))
-    probes = (v.select("*", shifts.alias("s"))
-              .select("event_type", (F.col("cl") + F.col("s.dl")).alias("cl"),
-                      (F.col("co") + F.col("s.do")).alias("co"), "b", "t",
-                      F.col("vid"), F.lit(1).alias("probe"), F.col("vid").alias("src")))
-    both = actual.unionByName(probes)
-    # Probes sort before the vertex with the same (t, vid): a vertex is not its own predecessor.
-    w = (Window.partitionBy("event_type", "cl", "co", "b").orderBy("t", "vid", F.col("probe").desc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    actual_vid = F.when(F.col("probe") == 0, F.col("vid"))
-    actual_t = F.when(F.col("probe") == 0, F.col("t"))
-    found = (both.select("*", F.last(actual_vid, ignorenulls=True).over(w).alias("pvid"),
-                         F.last(actual_t, ignorenulls=True).over(w).alias("pt"))
-             .filter(F.col("probe") == 1))
-    in_bucket = found.filter(F.col("pvid").isNotNull()).select("src", "t", "pvid", "pt")
-    latest = (v.groupBy("event_type", "cl", "co", "b")
-              .agg(F.max(F.struct("t", "vid")).alias("m"))
-              .select("event_type", "cl", "co", (F.col("b") + 1).alias("b"),
-                      F.col("m.t").alias("pt"), F.col("m.vid").alias("pvid")))
-    from_prev = (found.filter(F.col("pvid").isNull()).select("event_type", "cl", "co", "b", "src", "t")
-                 .join(latest, ["event_type", "cl", "co", "b"]))
-    edges = in_bucket.unionByName(from_prev.select("src", "t", "pvid", "pt"))
-    return (edges.filter(F.col("t") - F.col("pt") <= max_gap_us)
-            .select(F.col("src"), F.col("pvid").alias("dst")))
+    probes = (v.select("*", shifts.alias("d"))
+              .select("event_type", (F.col("cl") + F.col("d.dl")).alias("cl"), (F.col("co") + F.col("d.do")).alias("co"),
+                      "s", F.col("vid").alias("src"), F.col("t").alias("src_t")))
+    last_type = "struct<t:bigint,vid:bigint>"
+    slots = (v.select(*key, F.col("vid").alias("rep"), F.struct("t", "vid").alias("last"))
+             .unionByName(probes.select(*key, F.lit(None).cast("bigint").alias("rep"),
+                                        F.lit(None).cast(last_type).alias("last")))
+             .groupBy(*key).agg(F.min("rep").alias("rep"), F.max("last").alias("last")))
+    # The window runs over slot rows of one (type, cell): bounded by time, not by reports.
+    w = Window.partitionBy("event_type", "cl", "co").orderBy("s").rangeBetween(Window.unboundedPreceding, -1)
+    table = slots.select(*key, "rep", F.last("last", ignorenulls=True).over(w).alias("prev"))
+    hits = probes.join(table, key)
+    same_slot = hits.filter(F.col("rep").isNotNull() & (F.col("rep") != F.col("src"))).select(
+        "src", F.col("rep").alias("dst"))
+    earlier = hits.filter(F.col("prev").isNotNull() & (F.col("src_t") - F.col("prev.t") <= max_gap_us)).select(
+        "src", F.col("prev.vid").alias("dst"))
+    return same_slot.unionByName(earlier)
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:

@@ -58,7 +58,7 @@ def test_distinct_ids_within_five_percent(spark, data_dir):
         assert abs(est - exact) <= 0.05 * exact
 
 
-def _brute_incidents(rows):
+def _brute_incidents(rows, gap_seconds=6 * 3600):
     """Union-find over all linked pairs: the definition, evaluated directly."""
     rows = sorted(set(rows))
     parent = list(range(len(rows)))
@@ -73,7 +73,7 @@ def _brute_incidents(rows):
             b = rows[j]
             if (a[4] == b[4] and abs(math.floor(a[2]) - math.floor(b[2])) <= 1
                     and abs(math.floor(a[3]) - math.floor(b[3])) <= 1
-                    and abs((a[1] - b[1]).total_seconds()) <= 6 * 3600):
+                    and abs((a[1] - b[1]).total_seconds()) <= gap_seconds):
                 parent[find(i)] = find(j)
     groups = collections.defaultdict(list)
     for i, r in enumerate(rows):
@@ -147,3 +147,21 @@ def test_offset_gaps_do_not_depend_on_block_size(spark, data_dir, block):
     from dronewatch.operators import feed
     records = report_feed(spark, f"{data_dir}/odd")
     assert sorted(feed.offset_gaps(records, block).collect()) == sorted(feed.offset_gaps(records).collect())
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_incidents_on_crowded_random_reports(spark, seed):
+    import random
+    rnd = random.Random(seed)
+    t0 = dt.datetime(2024, 1, 1)
+    # Made-up reports packed into few cells, types and days, so slots are crowded
+    # and chains cross cells, slots and six-hour boundaries.
+    rows = [(f"r{i}", t0 + dt.timedelta(seconds=rnd.randrange(0, 2 * 86400)), rnd.uniform(10, 13),
+             rnd.uniform(20, 23), rnd.choice(["flood", "fire"]), rnd.choice([4, 5]), rnd.randrange(1, 30))
+            for i in range(400)]
+    df = spark.createDataFrame(rows, REPORT)
+    want = _brute_incidents(_alerting([tuple(r) for r in df.collect()]))
+    got = {tuple(r) for r in incidents.incident_clusters(df).collect()}
+    assert got == want
+    got = {tuple(r) for r in incidents.incident_clusters(df, 20 * 60 * 1_000_000).collect()}
+    assert got == _brute_incidents(_alerting([tuple(r) for r in df.collect()]), 20 * 60)
