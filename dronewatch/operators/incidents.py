@@ -44,12 +44,11 @@ def incident_vertices(reports: DataFrame) -> DataFrame:
     """Distinct alerting reports with an in-range position, each with a numeric vertex id."""
     shared_root(reports.sparkSession)  # checkpoints go to the shared checkpoint folder
     v = reports.filter(raises_alert() & position_in_range()).select(*REPORT_COLUMNS).distinct()
-    v = v.checkpoint()  # fixes the row order so the ids below are stable on recomputation
+    v = v.checkpoint()  # fixes rows and partitions, so the ids below are the same on every recomputation
     return (v.withColumn("vid", F.monotonically_increasing_id())
             .withColumn("t", ntz_micros("created"))
             .withColumn("cl", F.floor("latitude").cast("int"))
-            .withColumn("co", F.floor("longitude").cast("int"))
-            .checkpoint())
+            .withColumn("co", F.floor("longitude").cast("int")))
 
 
 SLOTS_PER_GAP = 64

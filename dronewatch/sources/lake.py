@@ -12,6 +12,8 @@ later housekeeping step owned by whoever manages retention.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,20 @@ from pyspark.sql import types as T
 from dronewatch.schemas import REPORT, REPORT_COLUMNS
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str):
+    """Set a SQL setting for the duration of a block, then restore it."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def scan(spark: SparkSession, path: str) -> DataFrame:
     """The whole lake, read with the declared report schema."""
     return spark.read.schema(REPORT).parquet(path)
@@ -73,13 +89,16 @@ def write_by_day_cell(reports: DataFrame, path: str, cell_deg: int = 10) -> None
     """Write the lake partitioned by day, cell_lat and cell_lon.
 
     Rows are clustered by the partition values with a REBALANCE, so each
-    folder is written by as few tasks as possible; adaptive execution
-    splits a crowded (day, cell) over several tasks of the advisory size
-    and merges small ones, so neither skew nor tiny tasks arise.
+    folder is written by as few tasks as possible, and adaptive execution
+    splits a crowded (day, cell) over several tasks. Merging of small
+    shuffle partitions is switched off for this write only: its cost is per
+    file, not per byte, so many folders of few rows still need parallel
+    writers.
     """
     laid = with_day_cell(reports, cell_deg)
-    (laid.hint("rebalance", "day", "cell_lat", "cell_lon")
-     .write.mode("errorifexists").partitionBy("day", "cell_lat", "cell_lon").parquet(path))
+    with session_setting(reports.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        (laid.hint("rebalance", "day", "cell_lat", "cell_lon")
+         .write.mode("errorifexists").partitionBy("day", "cell_lat", "cell_lon").parquet(path))
 
 
 def read_by_day_cell(spark: SparkSession, path: str) -> DataFrame:
