@@ -115,8 +115,9 @@ def consumer_lag(latest: DataFrame, feeds: DataFrame) -> DataFrame:
     """
     offs = feeds.select("topic", "partition", "offset").distinct()
     ends = offs.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    unread = (offs.join(latest.select("group_id", "topic", "partition", "committed_offset"),
-                        ["topic", "partition"])
+    # One row per (group, topic, partition): bounded by the partition count, so it is broadcast.
+    positions = F.broadcast(latest.select("group_id", "topic", "partition", "committed_offset"))
+    unread = (offs.join(positions, ["topic", "partition"])
               .groupBy("group_id", "topic", "partition")
               .agg(F.count_if(F.col("offset") >= F.col("committed_offset")).alias("unread_rows")))
     return (latest.join(ends, ["topic", "partition"], "left")
@@ -133,6 +134,8 @@ def resume_positions(records: DataFrame, commits: DataFrame, group_id: str, topi
     """
     pos = (latest_commits(commits.filter((F.col("group_id") == group_id) & (F.col("topic") == topic)))
            .select("partition", F.col("committed_offset").alias("_start")))
-    return (records.join(pos, "partition", "left")
+    # One row per topic partition, a bound known in advance: broadcast, so no
+    # topic partition's records are gathered in one task by a shuffle join.
+    return (records.join(F.broadcast(pos), "partition", "left")
             .filter(F.col("_start").isNull() | (F.col("offset") >= F.col("_start")))
             .drop("_start"))

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dronewatch.operators import alerts as alert_ops
 from dronewatch.operators import messages
 from dronewatch.functions.text import instant_to_ntz, ntz_to_instant
+from dronewatch.schemas import REPORT_COLUMNS
 from dronewatch.streaming.state_sink import changelog_writer
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -73,14 +74,22 @@ def notify(alert_records: DataFrame, outbox_path: str, rejects_path: str, checkp
 
 
 def first_seen_reports(records: DataFrame, out_path: str, checkpoint: str,
-                       trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+                       trigger: dict = AVAILABLE_NOW, salts: int = 16) -> StreamingQuery:
     """Pass each report id once; later messages with a seen id are dropped for the whole run.
 
-    Without a lateness limit the state holds every id seen, so it grows with
-    the number of distinct ids; on a cluster, run it with the RocksDB state
-    store provider so that state lives on local disk, not the JVM heap.
+    Deduplication runs in two stages so that one id keying a large share of
+    the stream is not handled by one task: first per (id, salt), the salt a
+    hash of the topic position (spreading a hot id over `salts` tasks), then
+    per id, which then sees at most `salts` rows of any id over the whole
+    run. Without a lateness limit the state holds every id seen, so it grows
+    with the number of distinct ids; on a cluster, run it with the RocksDB
+    state store provider so that state lives on local disk, not the JVM heap.
     """
-    firsts = messages.valid_reports(records).dropDuplicates(["id"])
+    firsts = (messages.valid_reports(records, extra=("partition", "offset"))
+              .withColumn("_salt", F.pmod(F.xxhash64("partition", "offset"), F.lit(salts)))
+              .dropDuplicates(["id", "_salt"])
+              .dropDuplicates(["id"])
+              .select(*REPORT_COLUMNS))
     return file_query(firsts, out_path, checkpoint, trigger)
 
 

@@ -50,9 +50,13 @@ def test_live_aggregates_equal_batch(spark, data_dir):
 
 def test_dedup_by_id_keeps_each_id_once(spark, data_dir):
     root = f"{data_dir}/odd"
-    got = streams.stream_dedup_by_id(spark, root)
-    ids = messages.valid_reports(report_feed(spark, root)).select("id").distinct()
+    run = new_run_folder(spark, "test_dedup")
+    got = streams.stream_dedup_by_id(spark, root, run=run)
+    valid = messages.valid_reports(report_feed(spark, root))
+    ids = valid.select("id").distinct()
     assert got.count() == ids.count() == got.select("id").distinct().count()
+    assert got.exceptAll(valid).count() == 0
+    assert streams.stream_dedup_by_id(spark, root, run=run).count() == got.count()
 
 
 def test_ids_known_in_lake_equals_batch_join(spark, data_dir):
