@@ -22,17 +22,19 @@ from dronewatch.schemas import REPORT, REPORT_COLUMNS
 
 
 @contextmanager
-def session_setting(spark: SparkSession, key: str, value: str):
-    """Set a SQL setting for the duration of a block, then restore it."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Set SQL settings for the duration of a block, then restore them."""
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def scan(spark: SparkSession, path: str) -> DataFrame:
@@ -54,26 +56,21 @@ def register(spark: SparkSession, table: str, path: str) -> None:
         spark.catalog.createTable(table, path=path, source="parquet", schema=REPORT)
 
 
-def stored_bytes(spark: SparkSession, table: str) -> int:
-    """Bytes the table's files take on storage (catalog statistics from file sizes, no scan)."""
-    spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS NOSCAN")
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter(F.col("col_name") == "Statistics").collect()
-    return int(rows[0]["data_type"].split()[0]) if rows else 0
-
-
-def compact(spark: SparkSession, table: str, new_path: str, target_file_bytes: int = 512 * 1024 * 1024) -> int:
+def compact(spark: SparkSession, table: str, new_path: str, target_file_bytes: int = 512 * 1024 * 1024) -> None:
     """Rewrite the table's files toward `target_file_bytes` each and switch the table to them.
 
-    Rows are copied unchanged (same multiset, same values bit for bit). The
-    number of output files comes from the input size on storage; the
-    rewrite is a plain repartition, so no task holds more than about one
-    target file. Returns the number of files requested.
+    Rows are copied unchanged (same multiset, same values bit for bit) and
+    without a shuffle: Spark packs files into read splits of up to
+    spark.sql.files.maxPartitionBytes. For the rewrite that is the target,
+    files are packed by their bytes (no per-file open cost) and splits are
+    not made smaller to spread work over cores, so each read task writes one
+    file of about the target size.
     """
-    current = spark.table(table)
-    files = max(1, -(-stored_bytes(spark, table) // target_file_bytes))
-    current.repartition(files).write.mode("errorifexists").parquet(new_path)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(target_file_bytes),
+                                  "spark.sql.files.openCostInBytes": "1",
+                                  "spark.sql.files.minPartitionNum": "1"}):
+        spark.table(table).write.mode("errorifexists").parquet(new_path)
     register(spark, table, new_path)
-    return files
 
 
 def with_day_cell(reports: DataFrame, cell_deg: int = 10) -> DataFrame:
@@ -96,7 +93,7 @@ def write_by_day_cell(reports: DataFrame, path: str, cell_deg: int = 10) -> None
     writers.
     """
     laid = with_day_cell(reports, cell_deg)
-    with session_setting(reports.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with session_settings(reports.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         (laid.hint("rebalance", "day", "cell_lat", "cell_lon")
          .write.mode("errorifexists").partitionBy("day", "cell_lat", "cell_lon").parquet(path))
 
