@@ -121,7 +121,7 @@ def _missing(f: Field, v: Column) -> Column:
 
 def _typed(f: Field, v: Column) -> Column:
     if f.kind == "time":
-        text = F.variant_get(v, "$", "string")
+        text = F.try_variant_get(v, "$", "string")
         return F.when(text.rlike(LOCAL_DATETIME_PATTERN), text.try_cast("timestamp_ntz"))
     if f.kind in ("text", "text_or_number"):
         return F.try_variant_get(v, "$", "string")
