@@ -56,7 +56,7 @@ def test_matches_sql_oracle(spark, data_dir, scale, name):
 
 
 # Six reports made up for the test, on the alert rule's boundaries.
-F3 = [
+BOUNDARY_REPORTS = [
     ("r1", dt.datetime(2024, 6, 19, 10, 53, 26, 819089), -43.040367, 72.96771, "flood", 3, 10),
     ("r2", dt.datetime(2024, 6, 19, 10, 53, 26, 819000), 12.0, -0.25, "flood", 3, 11),
     ("r3", dt.datetime(2024, 6, 19, 10, 53, 26), 90.0, 180.0, "wildfire", 4, 0),
@@ -67,8 +67,8 @@ F3 = [
 
 
 @pytest.fixture()
-def f3(spark):
-    return spark.createDataFrame(F3, REPORT)
+def boundary(spark):
+    return spark.createDataFrame(BOUNDARY_REPORTS, REPORT)
 
 
 def test_rule_grid(spark):
@@ -77,26 +77,26 @@ def test_rule_grid(spark):
     assert grid.count() == 126 and grid.filter(raises_alert()).count() == 80
 
 
-def test_boundary_statistics(f3):
-    s = {r["summary"]: (r["danger_level"], r["survivors"]) for r in analytics.summary_stats(f3).collect()}
+def test_boundary_statistics(boundary):
+    s = {r["summary"]: (r["danger_level"], r["survivors"]) for r in analytics.summary_stats(boundary).collect()}
     assert s["count"] == (6.0, 6.0) and s["min"] == (0.0, 0.0) and s["max"] == (5.0, 20.0)
     assert s["mean"][0] == pytest.approx(3.166667, abs=1e-6) and s["mean"][1] == pytest.approx(7.0)
     assert s["stddev"][0] == pytest.approx(1.722401, abs=1e-6) and s["stddev"][1] == pytest.approx(8.099383, abs=1e-6)
-    assert analytics.total_survivors(f3).first()[0] == 42
-    assert tuple(analytics.alert_share(f3).first()) == (3, 3, 0.5)
-    assert tuple(analytics.most_common_type(f3).first()) == ("flood", 2)
-    assert tuple(analytics.most_dangerous_type(f3).first()) == ("tsunami", 5.0)
-    assert sorted(r["id"] for r in f3.filter(raises_alert()).collect()) == ["r2", "r4", "r6"]
+    assert analytics.total_survivors(boundary).first()[0] == 42
+    assert tuple(analytics.alert_share(boundary).first()) == (3, 3, 0.5)
+    assert tuple(analytics.most_common_type(boundary).first()) == ("flood", 2)
+    assert tuple(analytics.most_dangerous_type(boundary).first()) == ("tsunami", 5.0)
+    assert sorted(r["id"] for r in boundary.filter(raises_alert()).collect()) == ["r2", "r4", "r6"]
 
 
-def test_empty_and_single_row(spark, f3):
+def test_empty_and_single_row(spark, boundary):
     empty = spark.createDataFrame([], REPORT)
     s = {r["summary"]: tuple(r)[1:] for r in analytics.summary_stats(empty).collect()}
     assert s["count"] == (0.0, 0.0) and s["mean"] == (None, None)
     assert analytics.total_survivors(empty).first()[0] is None
     assert tuple(analytics.alert_share(empty).first()) == (0, 0, None)
     assert analytics.most_common_type(empty).count() == 0
-    one = {r["summary"]: tuple(r)[1:] for r in analytics.summary_stats(f3.limit(1)).collect()}
+    one = {r["summary"]: tuple(r)[1:] for r in analytics.summary_stats(boundary.limit(1)).collect()}
     assert one["stddev"] == (None, None)
 
 
