@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dronewatch.functions.rules import raises_alert
 from dronewatch.operators import analytics, feed, messages
@@ -38,6 +39,14 @@ def stream_archive_lenient(spark: SparkSession, root: str, run: str | None = Non
     return spark.read.schema(REPORT).parquet(f"{run}/lake")
 
 
+def stream_archive_by_day(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Archive the report stream into a lake partitioned by report day, quarantining bad messages."""
+    run = run or new_run_folder(spark, "stream_archive_by_day")
+    jobs.await_all(jobs.archive_by_day(_reports(spark, root), f"{run}/lake", f"{run}/rejects",
+                                       f"{run}/checkpoint", jobs.AVAILABLE_NOW))
+    return spark.read.schema(T.StructType(REPORT.fields + [T.StructField("day", T.DateType())])).parquet(f"{run}/lake")
+
+
 def stream_archive(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Archive the report stream, failing on the first undecodable message.
 

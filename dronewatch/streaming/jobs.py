@@ -55,6 +55,21 @@ def archive_lenient(records: DataFrame, lake_path: str, rejects_path: str, check
             file_query(bad, rejects_path, f"{checkpoint}/rejects", trigger)]
 
 
+def archive_by_day(records: DataFrame, lake_path: str, rejects_path: str, checkpoint: str,
+                   trigger: dict = ARCHIVE_EVERY_5S) -> list[StreamingQuery]:
+    """Like archive_lenient, with the lake partitioned by report day (date of created).
+
+    Readers asking for a time range then open only the folders of those
+    days; the file sink commits each micro-batch's files in every day folder
+    it touched at once.
+    """
+    good = messages.valid_reports(records).withColumn("day", F.to_date("created"))
+    bad = messages.report_rejects(records)
+    lake_q = (good.writeStream.format("parquet").partitionBy("day")
+              .option("checkpointLocation", f"{checkpoint}/lake").trigger(**trigger).start(lake_path))
+    return [lake_q, file_query(bad, rejects_path, f"{checkpoint}/rejects", trigger)]
+
+
 def publish_alerts(records: DataFrame, alert_topic_path: str, rejects_path: str, checkpoint: str,
                    trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Turn report messages into alert messages (unkeyed compact JSON) on the alert topic."""

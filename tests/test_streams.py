@@ -68,3 +68,11 @@ def test_ids_known_in_lake_equals_batch_join(spark, data_dir):
     want = (messages.valid_reports(report_feed(spark, root), extra=("partition", "offset"))
             .join(counts, "id").select("partition", "offset", "id", "lake_rows"))
     assert _same(got, want) and got.count() > 0
+
+
+def test_archive_by_day(spark, data_dir):
+    from pyspark.sql import functions as F
+    root = f"{data_dir}/odd"
+    got = streams.stream_archive_by_day(spark, root)
+    batch = messages.valid_reports(report_feed(spark, root))
+    assert _same(got, batch.withColumn("day", F.to_date("created")))
