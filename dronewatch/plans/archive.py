@@ -17,6 +17,9 @@ def lake_scan(spark: SparkSession, root: str) -> DataFrame:
     return report_lake(spark, root)
 
 
+LAKE_SCAN_SQL = "SELECT * FROM report_lake"
+
+
 def alerting_reports(spark: SparkSession, root: str) -> DataFrame:
     """Archived reports that meet the alert rule (the rule reaches the Parquet scan)."""
     return analytics.alerting(report_lake(spark, root))

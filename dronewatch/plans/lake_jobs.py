@@ -21,6 +21,14 @@ def lake_layout_by_day_cell(spark: SparkSession, root: str) -> DataFrame:
     return lake.read_by_day_cell(spark, out)
 
 
+LAKE_LAYOUT_BY_DAY_CELL_SQL = """
+SELECT *, CAST(created AS DATE) AS day,
+       CASE WHEN isnan(latitude) THEN NULL ELSE (floor(latitude / 10) * 10)::INT END AS cell_lat,
+       CASE WHEN isnan(longitude) THEN NULL ELSE (floor(longitude / 10) * 10)::INT END AS cell_lon
+FROM report_lake
+"""
+
+
 def lake_upsert_from_feed(spark: SparkSession, root: str, table: str = "drone_lake_current") -> DataFrame:
     """Merge valid feed reports into the archive by id, keeping the latest version of each.
 

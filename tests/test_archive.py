@@ -42,12 +42,14 @@ ORACLES = {
     "latest_commits": (feeds.latest_commits, feeds.LATEST_COMMITS_SQL),
     "consumer_lag": (feeds.consumer_lag, feeds.CONSUMER_LAG_SQL),
     "alerting_reports": (archive.alerting_reports, archive.ALERTING_REPORTS_SQL),
+    "lake_scan": (archive.lake_scan, archive.LAKE_SCAN_SQL),
 }
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_matches_sql_oracle(spark, data_dir, scale, name):
+    """Each job equals its SQL statement run by DuckDB over the same tables."""
     job, sql = ORACLES[name]
     root = f"{data_dir}/{scale}"
     got = norm_rows(job(spark, root).collect())
@@ -122,3 +124,10 @@ def test_upsert_prefers_feed_then_latest_position(spark):
         "partition int, offset bigint, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in REPORT.fields))
     got = {r["id"]: r["event_type"] for r in dedup.upsert_latest(lake, feed).collect()}
     assert got == {"a": "feed-late", "b": "feed", "c": "lake"}
+
+
+def test_layout_matches_sql_oracle(spark, data_dir):
+    from dronewatch.plans import lake_jobs
+    root = f"{data_dir}/sf0.001"
+    got = norm_rows(lake_jobs.lake_layout_by_day_cell(spark, root).collect())
+    assert got == norm_rows(duck(root).execute(lake_jobs.LAKE_LAYOUT_BY_DAY_CELL_SQL).fetchall())
