@@ -1,0 +1,8 @@
+"""Defaults of the runnable jobs.
+
+Mail addresses on the reserved .example domain, used when a notification
+job runs without addresses of its own; a deployment passes real ones.
+"""
+
+SENDER = "alerts@drone-monitor.example"
+RECIPIENT = "rescue-team@drone-monitor.example"

@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 
 from dronewatch.operators import alerts as alert_ops
 from dronewatch.operators import feed, messages
+from dronewatch.plans.defaults import RECIPIENT, SENDER
 from dronewatch.schemas import ALERT_TOPIC, NOTIFICATION, REPORT_TOPIC
 from dronewatch.sources.tables import alert_feed, consumer_commits, report_feed
 from dronewatch.sources.topics import write_topic
 from dronewatch.sources.workdir import new_run_folder
 
-SENDER = "alerts@drone-monitor.example"
-RECIPIENT = "rescue-team@drone-monitor.example"
-
 
 def kafka_starting_offsets(commits: DataFrame, group_id: str, topic: str) -> str:
     """startingOffsets JSON for a Kafka source, from the group's latest commit per partition.

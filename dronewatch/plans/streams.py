@@ -14,15 +14,13 @@ from pyspark.sql import types as T
 
 from dronewatch.functions.rules import raises_alert
 from dronewatch.operators import analytics, feed, messages
+from dronewatch.plans.defaults import RECIPIENT, SENDER
 from dronewatch.schemas import NOTIFICATION, REPORT
 from dronewatch.sources.tables import ALERT_FEED, REPORT_FEED, report_lake, stream_table
 from dronewatch.sources.workdir import new_run_folder
 from dronewatch.streaming import jobs
 from dronewatch.streaming.state_sink import read_current_state
 
-REJECT_SCHEMA = "partition int, offset bigint, value string, reason string"
-
-
 def _reports(spark: SparkSession, root: str) -> DataFrame:
     return stream_table(spark, root, REPORT_FEED)
 
@@ -72,10 +70,6 @@ def stream_alerts(spark: SparkSession, root: str, run: str | None = None) -> Dat
     return _alert_topic_rows(spark, f"{run}/alert_topic")
 
 
-SENDER = "alerts@drone-monitor.example"
-RECIPIENT = "rescue-team@drone-monitor.example"
-
-
 def stream_notifications(spark: SparkSession, root: str, sender: str = SENDER, recipient: str = RECIPIENT,
                          run: str | None = None) -> DataFrame:
     """Turn the alert stream into a notification outbox; returns the outbox."""
