@@ -70,6 +70,14 @@ def stream_alerts(spark: SparkSession, root: str, run: str | None = None) -> Dat
     return _alert_topic_rows(spark, f"{run}/alert_topic")
 
 
+def stream_alerts_once(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Alerts for the report stream with resent messages (same key and value) alerting once."""
+    run = run or new_run_folder(spark, "stream_alerts_once")
+    jobs.await_all(jobs.publish_alerts_once(_reports(spark, root), f"{run}/alert_topic", f"{run}/rejects",
+                                            f"{run}/checkpoint"))
+    return _alert_topic_rows(spark, f"{run}/alert_topic")
+
+
 def stream_notifications(spark: SparkSession, root: str, sender: str = SENDER, recipient: str = RECIPIENT,
                          run: str | None = None) -> DataFrame:
     """Turn the alert stream into a notification outbox; returns the outbox."""

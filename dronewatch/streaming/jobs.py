@@ -79,6 +79,23 @@ def publish_alerts(records: DataFrame, alert_topic_path: str, rejects_path: str,
             file_query(bad, rejects_path, f"{checkpoint}/rejects", trigger)]
 
 
+def publish_alerts_once(records: DataFrame, alert_topic_path: str, rejects_path: str, checkpoint: str,
+                        lateness: str = "10 minutes", trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
+    """Like publish_alerts, but a report message sent again (same key and value) raises no second alert.
+
+    Producers resend a report seconds after the first send under a new
+    offset. Messages are deduplicated on (key, value) within `lateness` of
+    broker time: the state keeps each message only until the broker clock
+    has moved `lateness` past it, so it stays bounded.
+    """
+    once = (records.withWatermark("timestamp", lateness)
+            .dropDuplicatesWithinWatermark(["key", "value"]))
+    out = messages.encode_alerts(alert_ops.build_alerts(messages.valid_reports(once)))
+    bad = messages.report_rejects(records)
+    return [file_query(out, alert_topic_path, f"{checkpoint}/alerts", trigger),
+            file_query(bad, rejects_path, f"{checkpoint}/rejects", trigger)]
+
+
 def notify(alert_records: DataFrame, outbox_path: str, rejects_path: str, checkpoint: str,
            sender: str, recipient: str, trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Append one outbox notification per decodable alert; quarantine the rest."""

@@ -76,3 +76,14 @@ def test_archive_by_day(spark, data_dir):
     got = streams.stream_archive_by_day(spark, root)
     batch = messages.valid_reports(report_feed(spark, root))
     assert _same(got, batch.withColumn("day", F.to_date("created")))
+
+
+def test_alerts_once_drops_resent_messages(spark, data_dir):
+    root = f"{data_dir}/odd"
+    records = report_feed(spark, root)
+    # The whole table arrives in one micro-batch, so every resent copy is dropped.
+    once = records.dropDuplicates(["key", "value"])
+    want = alerts.build_alerts(messages.valid_reports(once))
+    got = streams.stream_alerts_once(spark, root)
+    assert _same(got, want)
+    assert got.count() < alerts.build_alerts(messages.valid_reports(records)).count()
