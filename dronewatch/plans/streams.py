@@ -104,8 +104,9 @@ def reports_to_outbox(spark: SparkSession, root: str, sender: str = SENDER, reci
 def _run_aggregate(spark: SparkSession, aggregated: DataFrame, label: str, keys: list[str],
                    run: str | None) -> DataFrame:
     run = run or new_run_folder(spark, label)
-    jobs.await_all(jobs.aggregate_updates(aggregated, f"{run}/state", f"{run}/checkpoint"))
-    return read_current_state(spark, f"{run}/state", aggregated.schema, keys)
+    query = jobs.aggregate_updates(aggregated, keys, f"{run}/state", f"{run}/checkpoint")
+    jobs.await_all(query)
+    return read_current_state(spark, f"{run}/state", aggregated.schema)
 
 
 def stream_event_type_counts(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from dronewatch.operators import alerts as alert_ops
 from dronewatch.operators import messages
 from dronewatch.functions.text import instant_to_ntz, ntz_to_instant
 from dronewatch.schemas import REPORT_COLUMNS
-from dronewatch.streaming.state_sink import changelog_writer
+from dronewatch.streaming.state_sink import snapshot_writer
 
 AVAILABLE_NOW = {"availableNow": True}
 ARCHIVE_EVERY_5S = {"processingTime": "5 seconds"}
@@ -125,11 +125,11 @@ def first_seen_reports(records: DataFrame, out_path: str, checkpoint: str,
     return file_query(firsts, out_path, checkpoint, trigger)
 
 
-def aggregate_updates(aggregated: DataFrame, out_path: str, checkpoint: str,
+def aggregate_updates(aggregated: DataFrame, keys: list[str], out_path: str, checkpoint: str,
                       trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    """Run a streaming aggregate in update mode into the per-batch changelog sink."""
+    """Run a streaming aggregate in update mode, keeping its current result as snapshots."""
     return (aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(changelog_writer(out_path)).trigger(**trigger).start())
+            .foreachBatch(snapshot_writer(out_path, keys)).trigger(**trigger).start())
 
 
 def finalized_hourly_counts(records: DataFrame, out_path: str, checkpoint: str, lateness: str = "2 hours",

@@ -89,3 +89,21 @@ def test_watermark_drops_stragglers(spark):
                                                 f"{run}/ckpt", "2 hours"))
     got = {(r["window_start"], r["report_count"]) for r in spark.read.parquet(f"{run}/out").collect()}
     assert got == {(dt.datetime(2026, 3, 2, 10, 0), 2)}
+
+
+def test_live_aggregate_snapshots_across_batches(spark, data_dir):
+    from dronewatch.operators import analytics
+    from dronewatch.streaming.state_sink import latest_snapshot_id, read_current_state
+    run = new_run_folder(spark, "test_snapshots")
+    topic = f"{run}/topic"
+    feed = report_feed(spark, f"{data_dir}/odd")
+    for i in range(3):
+        _add_file(feed.filter(F.col("partition") % 3 == i), topic)
+    valid = messages.valid_reports(stream_topic(spark, topic, options=ONE_FILE))
+    for name, agg, keys in (("types", analytics.event_type_counts(valid), ["event_type"]),
+                            ("share", analytics.alert_counts(valid), [])):
+        jobs.await_all(jobs.aggregate_updates(agg, keys, f"{run}/{name}", f"{run}/ckpt_{name}"))
+        assert latest_snapshot_id(spark, f"{run}/{name}") == 2
+        got = read_current_state(spark, f"{run}/{name}", agg.schema)
+        want = (analytics.event_type_counts if keys else analytics.alert_counts)(messages.valid_reports(feed))
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
