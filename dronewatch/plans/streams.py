@@ -87,6 +87,15 @@ def stream_notifications(spark: SparkSession, root: str, sender: str = SENDER, r
     return spark.read.schema(NOTIFICATION).parquet(f"{run}/outbox")
 
 
+def stream_notifications_once(spark: SparkSession, root: str, sender: str = SENDER, recipient: str = RECIPIENT,
+                              run: str | None = None) -> DataFrame:
+    """Outbox from the alert stream with an alert republished within 30 minutes of its first arrival mailed once."""
+    run = run or new_run_folder(spark, "stream_notifications_once")
+    jobs.await_all(jobs.notify_once(stream_table(spark, root, ALERT_FEED), f"{run}/outbox", f"{run}/rejects",
+                                    f"{run}/checkpoint", sender, recipient))
+    return spark.read.schema(NOTIFICATION).parquet(f"{run}/outbox")
+
+
 def reports_to_outbox(spark: SparkSession, root: str, sender: str = SENDER, recipient: str = RECIPIENT,
                       run: str | None = None) -> DataFrame:
     """The whole chain: report messages -> alert topic -> notification outbox."""

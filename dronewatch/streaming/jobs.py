@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dronewatch.operators import alerts as alert_ops
 from dronewatch.operators import messages
 from dronewatch.functions.text import instant_to_ntz, ntz_to_instant
-from dronewatch.schemas import REPORT_COLUMNS
+from dronewatch.schemas import ALERT_COLUMNS, REPORT_COLUMNS
 from dronewatch.streaming.state_sink import snapshot_writer
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -84,11 +84,14 @@ def publish_alerts_once(records: DataFrame, alert_topic_path: str, rejects_path:
     """Like publish_alerts, but a report message sent again (same key and value) raises no second alert.
 
     Producers resend a report seconds after the first send under a new
-    offset. Messages are deduplicated on (key, value) within `lateness` of
-    broker time: the state keeps each message only until the broker clock
-    has moved `lateness` past it, so it stays bounded.
+    offset. Messages are deduplicated on (key, value) for `lateness` of
+    processing time after their first arrival, then forgotten, so the state
+    stays bounded. The watermark runs on the micro-batch time, not on broker
+    time, so no message is ever dropped as late: a slow topic partition
+    cannot lose a first alert.
     """
-    once = (records.withWatermark("timestamp", lateness)
+    once = (records.withColumn("_arrival", F.current_timestamp())
+            .withWatermark("_arrival", lateness)
             .dropDuplicatesWithinWatermark(["key", "value"]))
     out = messages.encode_alerts(alert_ops.build_alerts(messages.valid_reports(once)))
     bad = messages.report_rejects(records)
@@ -105,6 +108,26 @@ def notify(alert_records: DataFrame, outbox_path: str, rejects_path: str, checkp
             file_query(bad, rejects_path, f"{checkpoint}/rejects", trigger)]
 
 
+def notify_once(alert_records: DataFrame, outbox_path: str, rejects_path: str, checkpoint: str,
+                sender: str, recipient: str, lateness: str = "30 minutes",
+                trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
+    """Like notify, but an alert published again (all six fields equal) is mailed once.
+
+    Alerts are deduplicated for `lateness` of processing time after their
+    first arrival, then forgotten, so the state stays bounded. The watermark
+    runs on the micro-batch time, not on broker time, so no alert is ever
+    dropped as late and every first publication is mailed.
+    """
+    alerts = (messages.valid_alerts(alert_records).withColumn("_arrival", F.current_timestamp())
+              .withWatermark("_arrival", lateness)
+              .dropDuplicatesWithinWatermark(ALERT_COLUMNS)
+              .drop("_arrival"))
+    outbox = alert_ops.build_notifications(alerts, sender, recipient)
+    bad = messages.alert_rejects(alert_records)
+    return [file_query(outbox, outbox_path, f"{checkpoint}/outbox", trigger),
+            file_query(bad, rejects_path, f"{checkpoint}/rejects", trigger)]
+
+
 def first_seen_reports(records: DataFrame, out_path: str, checkpoint: str,
                        trigger: dict = AVAILABLE_NOW, salts: int = 16) -> StreamingQuery:
     """Pass each report id once; later messages with a seen id are dropped for the whole run.

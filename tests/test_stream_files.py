@@ -107,3 +107,18 @@ def test_live_aggregate_snapshots_across_batches(spark, data_dir):
         got = read_current_state(spark, f"{run}/{name}", agg.schema)
         want = (analytics.event_type_counts if keys else analytics.alert_counts)(messages.valid_reports(feed))
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_resent_report_in_a_later_batch_alerts_once(spark):
+    run = new_run_folder(spark, "test_alerts_once")
+    topic = f"{run}/topic"
+    t = dt.datetime(2026, 3, 2, 10, 15)
+    # Made-up alerting reports: "a" is resent in a later batch, "b" is new there.
+    first = _messages(spark, [("a", t, 1.0, 1.0, "flood", 5, 3)], 0)
+    _add_file(first, topic)
+    _add_file(first.withColumn("offset", F.col("offset") + 100).unionByName(
+        _messages(spark, [("b", t, 2.0, 2.0, "flood", 5, 4)], 200)), topic)
+    jobs.await_all(jobs.publish_alerts_once(stream_topic(spark, topic, options=ONE_FILE), f"{run}/alerts",
+                                            f"{run}/rejects", f"{run}/ckpt"))
+    got = messages.valid_alerts(spark.read.parquet(f"{run}/alerts"))
+    assert sorted(r["survivors"] for r in got.collect()) == [3, 4]

@@ -87,3 +87,10 @@ def test_alerts_once_drops_resent_messages(spark, data_dir):
     got = streams.stream_alerts_once(spark, root)
     assert _same(got, want)
     assert got.count() < alerts.build_alerts(messages.valid_reports(records)).count()
+
+
+def test_notifications_once_equals_distinct_outbox(spark, data_dir):
+    from dronewatch.plans import resume
+    root = f"{data_dir}/odd"
+    got = streams.stream_notifications_once(spark, root, "a@example.org", "b@example.org")
+    assert _same(got, resume.notifications_distinct(spark, root, "a@example.org", "b@example.org"))
