@@ -102,15 +102,15 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
         nbr = (und.join(labels.withColumnRenamed("vid", "v"), "v")
                .groupBy("u").agg(F.min("label").alias("m")).withColumnRenamed("u", "vid"))
         stepped = (labels.join(nbr, "vid", "left")
-                   .select("vid", F.least("label", F.coalesce("m", "label")).alias("label")))
+                   .select("vid", F.col("label").alias("old"),
+                           F.least("label", F.coalesce("m", "label")).alias("label")))
         parent = stepped.select(F.col("vid").alias("label"), F.col("label").alias("plabel"))
         jumped = (stepped.join(parent, "label", "left")
-                  .select("vid", F.least("label", F.coalesce("plabel", "label")).alias("label"))
+                  .select("vid", "old", F.least("label", F.coalesce("plabel", "label")).alias("label"))
                   .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "vid")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("vid", "label")
+        # The previous label travels with each row, so the check reads the checkpoint only.
+        if jumped.filter(F.col("label") != F.col("old")).limit(1).count() == 0:
             return labels
     raise RuntimeError("connected components did not converge")
 
