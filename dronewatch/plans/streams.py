@@ -45,6 +45,14 @@ def stream_archive_by_day(spark: SparkSession, root: str, run: str | None = None
     return spark.read.schema(T.StructType(REPORT.fields + [T.StructField("day", T.DateType())])).parquet(f"{run}/lake")
 
 
+def stream_archive_once(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Archive the report stream with each topic position stored once (capture overlaps dropped)."""
+    run = run or new_run_folder(spark, "stream_archive_once")
+    jobs.await_all(jobs.archive_positions_once(_reports(spark, root), f"{run}/lake", f"{run}/rejects",
+                                               f"{run}/checkpoint", trigger=jobs.AVAILABLE_NOW))
+    return spark.read.schema(REPORT).parquet(f"{run}/lake")
+
+
 def stream_archive(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Archive the report stream, failing on the first undecodable message.
 

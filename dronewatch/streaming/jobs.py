@@ -70,6 +70,25 @@ def archive_by_day(records: DataFrame, lake_path: str, rejects_path: str, checkp
     return [lake_q, file_query(bad, rejects_path, f"{checkpoint}/rejects", trigger)]
 
 
+def archive_positions_once(records: DataFrame, lake_path: str, rejects_path: str, checkpoint: str,
+                           lateness: str = "1 hour", trigger: dict = ARCHIVE_EVERY_5S) -> list[StreamingQuery]:
+    """Like archive_lenient, with each topic position (topic, partition, offset) archived once.
+
+    A capture that overlaps delivers some records twice as identical rows;
+    the copy arriving within `lateness` of processing time after the first
+    is dropped. A report sent again by its producer has a new position and
+    is kept. The watermark runs on the micro-batch time, so no first
+    arrival is ever dropped as late.
+    """
+    once = (records.withColumn("_arrival", F.current_timestamp())
+            .withWatermark("_arrival", lateness)
+            .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
+    good = messages.valid_reports(once)
+    bad = messages.report_rejects(once)
+    return [file_query(good, lake_path, f"{checkpoint}/lake", trigger),
+            file_query(bad, rejects_path, f"{checkpoint}/rejects", trigger)]
+
+
 def publish_alerts(records: DataFrame, alert_topic_path: str, rejects_path: str, checkpoint: str,
                    trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Turn report messages into alert messages (unkeyed compact JSON) on the alert topic."""

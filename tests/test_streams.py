@@ -94,3 +94,12 @@ def test_notifications_once_equals_distinct_outbox(spark, data_dir):
     root = f"{data_dir}/odd"
     got = streams.stream_notifications_once(spark, root, "a@example.org", "b@example.org")
     assert _same(got, resume.notifications_distinct(spark, root, "a@example.org", "b@example.org"))
+
+
+def test_archive_once_drops_capture_copies(spark, data_dir):
+    root = f"{data_dir}/odd"
+    records = report_feed(spark, root)
+    got = streams.stream_archive_once(spark, root)
+    want = messages.valid_reports(records.dropDuplicates(["topic", "partition", "offset"]))
+    assert _same(got, want)
+    assert got.count() < messages.valid_reports(records).count()
