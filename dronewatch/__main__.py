@@ -1,14 +1,17 @@
 """Command line: start the system's long-running jobs (usable with spark-submit).
 
-    python -m dronewatch archive   --source SRC --lake PATH --rejects PATH --checkpoint PATH [--lenient]
-    python -m dronewatch alert     --source SRC --alerts DST --rejects PATH --checkpoint PATH
+    python -m dronewatch archive   --source SRC --lake PATH --rejects PATH --checkpoint PATH [--lenient | --drop-copies]
+    python -m dronewatch alert     --source SRC --alerts DST --rejects PATH --checkpoint PATH [--drop-resends]
     python -m dronewatch notify    --source SRC --outbox PATH --rejects PATH --checkpoint PATH --sender A --recipient B
+                                   [--drop-resends]
     python -m dronewatch stats     --lake PATH --out PATH
 
 SRC and DST are a topic: a Kafka topic name when --kafka-servers is given,
 otherwise a folder of Parquet topic records. Streams run until stopped, or
 process what is available and stop with --once. The report archive runs
-every 5 seconds by default (--every).
+every 5 seconds by default (--every). --drop-copies archives each topic
+position once; --drop-resends alerts or mails a message sent again within
+minutes only once.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ import argparse
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from dronewatch.operators import messages
 from dronewatch.plans.archive_jobs import statistics_documents
@@ -41,6 +45,9 @@ def _trigger(args, default: dict) -> dict:
 def _alert_sink(spark: SparkSession, args, records):
     """Alerts go to a Kafka topic or a Parquet topic folder."""
     from dronewatch.operators import alerts
+    if args.drop_resends:
+        records = (records.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", "10 minutes")
+                   .dropDuplicatesWithinWatermark(["key", "value"]))
     out = messages.encode_alerts(alerts.build_alerts(messages.valid_reports(records)))
     bad = messages.report_rejects(records)
     trigger = _trigger(args, {"processingTime": "0 seconds"})
@@ -68,6 +75,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--sender")
     p.add_argument("--recipient")
     p.add_argument("--lenient", action="store_true")
+    p.add_argument("--drop-copies", action="store_true")
+    p.add_argument("--drop-resends", action="store_true")
     p.add_argument("--once", action="store_true")
     p.add_argument("--every")
     args = p.parse_args(argv)
@@ -80,15 +89,18 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "archive":
         records = _source(spark, args, "latest")
         trigger = _trigger(args, jobs.ARCHIVE_EVERY_5S)
-        if args.lenient:
+        if args.drop_copies:
+            queries = jobs.archive_positions_once(records, args.lake, args.rejects, args.checkpoint, trigger=trigger)
+        elif args.lenient:
             queries = jobs.archive_lenient(records, args.lake, args.rejects, args.checkpoint, trigger)
         else:
             queries = [jobs.archive_strict(records, args.lake, args.checkpoint, trigger)]
     elif args.command == "alert":
         queries = _alert_sink(spark, args, _source(spark, args, "earliest"))
     else:
-        queries = jobs.notify(_source(spark, args, "earliest"), args.outbox, args.rejects, args.checkpoint,
-                              args.sender, args.recipient, _trigger(args, {"processingTime": "0 seconds"}))
+        send = jobs.notify_once if args.drop_resends else jobs.notify
+        queries = send(_source(spark, args, "earliest"), args.outbox, args.rejects, args.checkpoint,
+                       args.sender, args.recipient, trigger=_trigger(args, {"processingTime": "0 seconds"}))
     jobs.await_all(queries)
     return 0
 

@@ -35,3 +35,16 @@ def test_chain_from_reports_to_outbox(spark, data_dir, scale):
     outbox = spark.read.parquet(f"{work}/outbox").count()
     assert lake > 0 and 0 < alerts == outbox
     assert spark.read.text(f"{work}/stats").count() > 5
+
+
+def test_archive_drops_capture_copies(spark, data_dir):
+    from dronewatch.operators import messages
+    from dronewatch.sources.tables import report_feed
+    root = f"{data_dir}/odd"
+    work = tempfile.mkdtemp(prefix="dronewatch-cli-")
+    done = _run("archive", "--source", f"{root}/report_feed.parquet{{,/*.parquet}}", "--lake", f"{work}/lake",
+                "--rejects", f"{work}/rejects", "--checkpoint", f"{work}/c", "--once", "--drop-copies")
+    assert done.returncode == 0, done.stderr[-2000:]
+    want = messages.valid_reports(report_feed(spark, root).dropDuplicates(["topic", "partition", "offset"]))
+    got = spark.read.parquet(f"{work}/lake")
+    assert got.count() == want.count()
