@@ -61,7 +61,8 @@ def _alert_sink(spark: SparkSession, args, records):
 
 
 def main(argv: list[str] | None = None) -> int:
-    p = argparse.ArgumentParser(prog="dronewatch")
+    p = argparse.ArgumentParser(prog="dronewatch", description=__doc__,
+                                formatter_class=argparse.RawDescriptionHelpFormatter)
     p.add_argument("command", choices=["archive", "alert", "notify", "stats"])
     p.add_argument("--source")
     p.add_argument("--kafka-servers")
