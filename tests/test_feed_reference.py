@@ -161,3 +161,16 @@ def test_delay_percentiles_within_rank_error(spark, data_dir, odd_reports):
         for q, name in ((0.5, "p50"), (0.95, "p95"), (0.99, "p99")):
             ranks = [i + 1 for i, d in enumerate(ds) if abs(d - x[name]) < 1e-9]
             assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n
+
+
+def test_kafka_starting_offsets_follow_the_latest_commits(spark, data_dir):
+    import json
+    commits = consumer_commits(spark, f"{data_dir}/odd")
+    got = json.loads(resume.kafka_starting_offsets(commits, "alerting", "drone-reports"))
+    latest = {}
+    for c in commits.collect():
+        if c["group_id"] == "alerting" and c["topic"] == "drone-reports":
+            k = str(c["partition"])
+            if k not in latest or (c["commit_time"], c["committed_offset"]) > latest[k]:
+                latest[k] = (c["commit_time"], c["committed_offset"])
+    assert got == {"drone-reports": {k: v[1] for k, v in latest.items()}}
