@@ -5,13 +5,16 @@
     python -m dronewatch notify    --source SRC --outbox PATH --rejects PATH --checkpoint PATH --sender A --recipient B
                                    [--drop-resends]
     python -m dronewatch stats     --lake PATH --out PATH
+    python -m dronewatch live      --metric NAME --source SRC --out PATH --checkpoint PATH
 
 SRC and DST are a topic: a Kafka topic name when --kafka-servers is given,
 otherwise a folder of Parquet topic records. Streams run until stopped, or
 process what is available and stop with --once. The report archive runs
 every 5 seconds by default (--every). --drop-copies archives each topic
 position once; --drop-resends alerts or mails a message sent again within
-minutes only once.
+minutes only once. live keeps a statistic of the report stream current in
+--out as snapshots (metrics: event_type_counts, alert_counts, summary,
+hourly_counts, cell_alerts, reject_monitor, ingest_delay_by_hour).
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from dronewatch.operators import messages
 from dronewatch.plans.archive_jobs import statistics_documents
 from dronewatch.sources import lake
 from dronewatch.sources.topics import stream_topic
-from dronewatch.streaming import jobs
+from dronewatch.streaming import jobs, live
 
 
 def _source(spark: SparkSession, args, starting: str):
@@ -63,7 +66,8 @@ def _alert_sink(spark: SparkSession, args, records):
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="dronewatch", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
-    p.add_argument("command", choices=["archive", "alert", "notify", "stats"])
+    p.add_argument("command", choices=["archive", "alert", "notify", "stats", "live"])
+    p.add_argument("--metric", choices=sorted(live.METRICS))
     p.add_argument("--source")
     p.add_argument("--kafka-servers")
     p.add_argument("--starting-offsets")
@@ -87,7 +91,11 @@ def main(argv: list[str] | None = None) -> int:
         docs = statistics_documents(lake.scan(spark, args.lake))
         docs.repartition("section").write.mode("overwrite").partitionBy("section").text(args.out)
         return 0
-    if args.command == "archive":
+    if args.command == "live":
+        aggregated, keys = live.METRICS[args.metric](_source(spark, args, "earliest"))
+        queries = [jobs.aggregate_updates(aggregated, keys, args.out, args.checkpoint,
+                                          _trigger(args, {"processingTime": "0 seconds"}))]
+    elif args.command == "archive":
         records = _source(spark, args, "latest")
         trigger = _trigger(args, jobs.ARCHIVE_EVERY_5S)
         if args.drop_copies:

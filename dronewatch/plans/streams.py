@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dronewatch.functions.rules import raises_alert
-from dronewatch.operators import analytics, feed, messages
+from dronewatch.operators import analytics, messages
 from dronewatch.plans.defaults import RECIPIENT, SENDER
 from dronewatch.schemas import NOTIFICATION, REPORT
 from dronewatch.sources.tables import ALERT_FEED, REPORT_FEED, report_lake, stream_table
 from dronewatch.sources.workdir import new_run_folder
-from dronewatch.streaming import jobs
+from dronewatch.streaming import jobs, live
 from dronewatch.streaming.state_sink import read_current_state
 
+
 def _reports(spark: SparkSession, root: str) -> DataFrame:
     return stream_table(spark, root, REPORT_FEED)
 
@@ -118,9 +118,9 @@ def reports_to_outbox(spark: SparkSession, root: str, sender: str = SENDER, reci
     return spark.read.schema(NOTIFICATION).parquet(f"{run}/outbox")
 
 
-def _run_aggregate(spark: SparkSession, aggregated: DataFrame, label: str, keys: list[str],
-                   run: str | None) -> DataFrame:
+def _run_aggregate(spark: SparkSession, metric, root: str, label: str, run: str | None) -> DataFrame:
     run = run or new_run_folder(spark, label)
+    aggregated, keys = metric(_reports(spark, root))
     query = jobs.aggregate_updates(aggregated, keys, f"{run}/state", f"{run}/checkpoint")
     jobs.await_all(query)
     return read_current_state(spark, f"{run}/state", aggregated.schema)
@@ -128,14 +128,12 @@ def _run_aggregate(spark: SparkSession, aggregated: DataFrame, label: str, keys:
 
 def stream_event_type_counts(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Live count of valid reports per event type (final state after the feed is drained)."""
-    agg = analytics.event_type_counts(_valid(spark, root))
-    return _run_aggregate(spark, agg, "stream_event_type_counts", ["event_type"], run)
+    return _run_aggregate(spark, live.event_type_counts, root, "stream_event_type_counts", run)
 
 
 def stream_alert_share(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Live share of incoming reports that raise an alert."""
-    agg = analytics.alert_counts(_valid(spark, root))
-    state = _run_aggregate(spark, agg, "stream_alert_share", [], run)
+    state = _run_aggregate(spark, live.alert_counts, root, "stream_alert_share", run)
     if state.isEmpty():
         state = spark.createDataFrame([(0, 0)], "alert_count bigint, non_alert_count bigint")
     return analytics.with_alert_share(state)
@@ -143,8 +141,7 @@ def stream_alert_share(spark: SparkSession, root: str, run: str | None = None) -
 
 def stream_summary_stats(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Live count, mean, sample deviation, min and max of danger level and survivors."""
-    agg = analytics.summary_aggregates(_valid(spark, root))
-    state = _run_aggregate(spark, agg, "stream_summary_stats", [], run)
+    state = _run_aggregate(spark, live.summary, root, "stream_summary_stats", run)
     if state.isEmpty():
         state = analytics.summary_aggregates(spark.createDataFrame([], REPORT))
     return analytics.summary_rows(state)
@@ -152,13 +149,7 @@ def stream_summary_stats(spark: SparkSession, root: str, run: str | None = None)
 
 def stream_hourly_counts(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Reports, alerts and survivors per event type in one-hour windows of report time; none dropped."""
-    v = _valid(spark, root)
-    agg = (v.groupBy(F.window("created", "1 hour"), "event_type")
-           .agg(F.count(F.lit(1)).alias("report_count"), F.count_if(raises_alert()).alias("alert_count"),
-                F.sum(F.col("survivors").cast("long")).alias("total_survivors"))
-           .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                   "event_type", "report_count", "alert_count", "total_survivors"))
-    return _run_aggregate(spark, agg, "stream_hourly_counts", ["window_start", "event_type"], run)
+    return _run_aggregate(spark, live.hourly_counts, root, "stream_hourly_counts", run)
 
 
 def stream_hourly_counts_watermark(spark: SparkSession, root: str, lateness: str = "2 hours",
@@ -179,20 +170,17 @@ def stream_dedup_by_id(spark: SparkSession, root: str, run: str | None = None) -
 
 def stream_reject_monitor(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Undecodable report messages per broker hour (UTC) and reason."""
-    agg = feed.rejects_by_hour(messages.decode_reports(_reports(spark, root)))
-    return _run_aggregate(spark, agg, "stream_reject_monitor", ["hour_start", "reason"], run)
+    return _run_aggregate(spark, live.reject_monitor, root, "stream_reject_monitor", run)
 
 
 def stream_ingest_delay_by_hour(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Per broker hour: reports, mean and largest delay, and late reports."""
-    agg = feed.ingest_delay_by_hour(_valid(spark, root))
-    return _run_aggregate(spark, agg, "stream_ingest_delay_by_hour", ["hour_start"], run)
+    return _run_aggregate(spark, live.ingest_delay_by_hour, root, "stream_ingest_delay_by_hour", run)
 
 
 def stream_cell_alerts(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Live alert counts and survivors per one-degree cell."""
-    agg = analytics.cell_alert_counts(_valid(spark, root))
-    return _run_aggregate(spark, agg, "stream_cell_alerts", ["cell_lat", "cell_lon"], run)
+    return _run_aggregate(spark, live.cell_alerts, root, "stream_cell_alerts", run)
 
 
 def stream_ids_known_in_lake(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:

@@ -48,3 +48,17 @@ def test_archive_drops_capture_copies(spark, data_dir):
     want = messages.valid_reports(report_feed(spark, root).dropDuplicates(["topic", "partition", "offset"]))
     got = spark.read.parquet(f"{work}/lake")
     assert got.count() == want.count()
+
+
+def test_live_metric(spark, data_dir):
+    from dronewatch.operators import analytics, messages
+    from dronewatch.sources.tables import report_feed
+    from dronewatch.streaming.state_sink import read_current_state
+    root = f"{data_dir}/odd"
+    work = tempfile.mkdtemp(prefix="dronewatch-cli-")
+    done = _run("live", "--metric", "event_type_counts", "--source", f"{root}/report_feed.parquet{{,/*.parquet}}",
+                "--out", f"{work}/state", "--checkpoint", f"{work}/c", "--once")
+    assert done.returncode == 0, done.stderr[-2000:]
+    want = analytics.event_type_counts(messages.valid_reports(report_feed(spark, root)))
+    got = read_current_state(spark, f"{work}/state", want.schema)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
