@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dronewatch.llm import mixing, quality
+from dronewatch.llm import byte_bpe, mixing, quality, token_store
+from dronewatch.sources.workdir import new_run_folder
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def quality_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Which documents are good enough to train on, with the measurements and failure bits behind it."""
     rows = quality.ledger(table(spark, root, "documents"), keep=["doc_id"])
@@ -25,3 +33,15 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     plan = mixing.schedule(table(spark, root, "documents"))
     return plan.select(F.col("key").alias("doc_id"), "size", "source_size", "target",
                        (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def token_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Write the corpus as a compressed token store and read every document's ids back from it."""
+    path = new_run_folder(spark, "token-store")
+    token_store.write(table(spark, root, "documents"), path, tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return token_store.read(spark, path, digest_only=True).withColumnRenamed("key", "doc_id")
+
+
+def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document with byte-level BPE, decode it again, and give digests of both."""
+    return byte_bpe.round_trip(table(spark, root, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
