@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 PIECE_LIMIT = 600_000
 CHARS_AT_ONCE = 4_000_000
@@ -79,7 +80,7 @@ def in_parts(batches: Iterable[pa.RecordBatch], text: str = "text",
              chars: int = CHARS_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most about `chars` characters (one row at least)."""
     for batch in batches:
-        sizes = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False))
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False))
         at = 0
         while at < len(sizes):
             before = sizes[at - 1] if at else 0

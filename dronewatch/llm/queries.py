@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dronewatch.llm import byte_bpe, mixing, quality, token_store
+from dronewatch.llm import byte_bpe, host_trust, main_text, mixing, private_data, quality, secrets, token_store
 from dronewatch.sources.workdir import new_run_folder
 
 
@@ -45,3 +45,27 @@ def token_archive(spark: SparkSession, root: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document with byte-level BPE, decode it again, and give digests of both."""
     return byte_bpe.round_trip(table(spark, root, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+
+def secret_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Where the documents hold passwords, keys and other random strings."""
+    return secrets.scan(table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def private_data_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Where the documents hold addresses, numbers and accounts of persons."""
+    model = private_data.train(private_data.labelled_lines(spark))
+    return private_data.scan(table(spark, root, "documents"), model)
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    pages = table(spark, root, "pages").select("page_id", "url", "html")
+    return main_text.extract(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages may be used, by the rules for their URL or else by the standing of their host."""
+    rules = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
+             "com/de/": "block"}
+    return host_trust.judge(table(spark, root, "pages"), rules)
