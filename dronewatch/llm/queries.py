@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dronewatch.llm import byte_bpe, host_trust, main_text, mixing, private_data, quality, secrets, token_store
+from dronewatch.llm import byte_bpe, host_trust, jaccard_join, main_text, mixing, private_data, quality, secrets, token_store
 from dronewatch.sources.workdir import new_run_folder
 
 
@@ -69,3 +69,9 @@ def judged_urls(spark: SparkSession, root: str) -> DataFrame:
     rules = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
              "com/de/": "block"}
     return host_trust.judge(table(spark, root, "pages"), rules)
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose three-word shingles overlap by nine tenths or more."""
+    found = jaccard_join.groups(table(spark, root, "documents"), width=3, percent=90)
+    return found.select(F.col("key").alias("doc_id"), "n_shingles", F.col("group").alias("component_id"))
