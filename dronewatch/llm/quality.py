@@ -113,6 +113,14 @@ def passes(policy: str = LATEST, failed: str = "failed") -> Column:
     return F.col(failed).bitwiseAND(F.lit(rule_mask(POLICIES[policy])).cast("long")) == 0
 
 
+def passing(docs: DataFrame, policy: str = LATEST, text: str = "text") -> DataFrame:
+    """The documents that break none of a policy's rules."""
+    # A filter on computed bits would be pushed down and repeat the whole computation for every use
+    # of a measurement; Spark leaves it in place above a column that depends on the partition.
+    rows = ledger(docs, text).withColumn("_at", F.spark_partition_id())
+    return rows.where(passes(policy) & (F.col("_at") >= 0)).select(*(F.col(f"`{c}`") for c in docs.columns))
+
+
 def ablation(rows: DataFrame, policy: str = LATEST) -> DataFrame:
     """For each rule of a policy: documents failing it, and documents that only this rule removes.
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dronewatch.llm import byte_bpe, host_trust, jaccard_join, main_text, mixing, private_data, quality, secrets, token_store
+from dronewatch.llm import byte_bpe, host_trust, jaccard_join, main_text, mixing, near_vectors, private_data, quality, secrets, token_store
 from dronewatch.sources.workdir import new_run_folder
 
 
@@ -75,3 +75,10 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose three-word shingles overlap by nine tenths or more."""
     found = jaccard_join.groups(table(spark, root, "documents"), width=3, percent=90)
     return found.select(F.col("key").alias("doc_id"), "n_shingles", F.col("group").alias("component_id"))
+
+
+def near_vectors_kept(spark: SparkSession, root: str) -> DataFrame:
+    """Which embeddings are near copies of each other, and the one of each group to keep."""
+    found = near_vectors.near_copies(table(spark, root, "embeddings"))
+    return found.select("vec_id", "n_links", F.col("group").alias("component_id"),
+                        F.coalesce(F.col("vec_id") == F.col("group"), F.lit(False)).alias("kept"))
