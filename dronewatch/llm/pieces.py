@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_LIMIT = 600_000
+PIECE_LIMIT = 1_200_000
 CHARS_AT_ONCE = 4_000_000
 
 

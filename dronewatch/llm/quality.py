@@ -97,7 +97,9 @@ def measure(docs: DataFrame, text: str = "text", keep: list[str] | None = None)
 def ledger(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """The columns `keep` of every document with its measurements `m` and failure bits `failed` (bigint)."""
     measured = measure(docs, text, keep)
-    bits = F.lit(0).cast("long")
+    # A filter on the bits would be pushed down and repeat the whole computation for every use of a
+    # measurement. Spark leaves it above a column that depends on the partition; this part is always 0.
+    bits = F.when(F.spark_partition_id() < 0, F.lit(1)).otherwise(F.lit(0)).cast("long")
     for i, condition in enumerate(RULES.values()):
         holds = F.expr("transform(array(m), m -> " + _on_struct(condition) + ")[0]")
         bits = bits.bitwiseOR(F.when(holds, F.lit(1 << i).cast("long")).otherwise(F.lit(0).cast("long")))
@@ -115,10 +117,7 @@ def passes(policy: str = LATEST, failed: str = "failed") -> Column:
 
 def passing(docs: DataFrame, policy: str = LATEST, text: str = "text") -> DataFrame:
     """The documents that break none of a policy's rules."""
-    # A filter on computed bits would be pushed down and repeat the whole computation for every use
-    # of a measurement; Spark leaves it in place above a column that depends on the partition.
-    rows = ledger(docs, text).withColumn("_at", F.spark_partition_id())
-    return rows.where(passes(policy) & (F.col("_at") >= 0)).select(*(F.col(f"`{c}`") for c in docs.columns))
+    return ledger(docs, text).where(passes(policy)).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def ablation(rows: DataFrame, policy: str = LATEST) -> DataFrame:

@@ -33,12 +33,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dronewatch.llm import huffman
+from dronewatch.llm.byte_bpe import byte_characters
 from dronewatch.llm.pieces import PieceEncoder, in_parts, texts_of
 from dronewatch.sources.workdir import new_run_folder
 
 BLOCK_IDS = 1 << 20
 #: A plain word before a blank or a stop, else everything up to the next ASCII blank.
 _PIECE = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[ \t-\r.,!])|[^ \t-\r]+")
+_PLAIN_WORD = re.compile("[a-zà-öø-ÿ]+")
 
 
 @lru_cache(maxsize=2)
@@ -47,7 +49,17 @@ def piece_encoder(path: str) -> PieceEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     made = Tokenizer.from_file(path)
     made.encode_special_tokens = True
-    return PieceEncoder(lambda pieces: [e.ids for e in made.encode_batch_fast(pieces, add_special_tokens=False)])
+    model, show = made.model, byte_characters()
+
+    def encode(pieces: list[str]) -> list[list[int]]:
+        # A plain word passes normalization and splitting unchanged, so the model alone encodes it, in half the time.
+        plain = [_PLAIN_WORD.fullmatch(p) is not None for p in pieces]
+        others = iter(made.encode_batch_fast([p for p, own in zip(pieces, plain) if not own],
+                                             add_special_tokens=False))
+        return [[t.id for t in model.tokenize(p if p.isascii() else "".join([show[b] for b in p.encode()]))]
+                if own else next(others).ids for p, own in zip(pieces, plain)]
+
+    return PieceEncoder(encode)
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -59,7 +71,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, key: str = "doc_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
-            ids, ends = piece_encoder(tokenizer_path)([_PIECE.findall(t) for t in texts_of(batch)])
+            ids, ends = piece_encoder(tokenizer_path)(
+                [_PIECE.findall(_lower(t)) for t in texts_of(batch)])
             data = np.insert(ids, ends, end_id).astype(wide)
             places = (ends + np.arange(1, len(ends) + 1)) * data.itemsize
             packed = pa.Array.from_buffers(pa.large_binary(), len(ends), [
@@ -70,6 +83,11 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, key: str = "doc_
     return chosen.mapInArrow(run, f"key {chosen.schema['key'].dataType.simpleString()}, ids binary")
 
 
+def _lower(text: str) -> str:
+    """A-Z in lower case, as the tokenizer would make them: fewer distinct pieces to learn."""
+    return text.encode().lower().decode()
+
+
 def id_type(tokenizer_path: str) -> str:
     return "<u2" if Tokenizer.from_file(tokenizer_path).get_vocab_size(with_added_tokens=True) <= 1 << 16 else "<u4"
 
