@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from dronewatch.schemas import BAD_TIMESTAMP, MALFORMED, MISSING_FIELD
 
 _CORRUPT = "_corrupt_record"
-LOCAL_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
+LOCAL_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?\z"
 
 # Parser options: strict JSON. Spark's defaults accept single quotes and NaN.
 JSON_READ_OPTIONS = {

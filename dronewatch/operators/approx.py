@@ -82,6 +82,8 @@ def heavy_keys(records: DataFrame, min_share: float = 0.01, capacity: int = 1000
        1 / (min_share - 1/(capacity+1)) of them, so they are broadcast.
     3. Candidates are counted exactly in a second pass and filtered.
     """
+    if min_share * (capacity + 1) <= 1:
+        raise ValueError("capacity + 1 must exceed 1 / min_share, else the number of candidates has no bound")
     shared_root(records.sparkSession)  # the summed summaries are checkpointed there
     keys = records.filter(F.col("key").isNotNull()).select("key")
     summaries = keys.mapInPandas(lambda it: _misra_gries(it, capacity), "key string, count bigint")

@@ -40,9 +40,10 @@ def alert_hotspots(reports: DataFrame, k: int = 8, max_iter: int = 50, seed: int
         F.degrees(F.atan2(F.col("my"), F.col("mx"))).alias("longitude"), "alert_count", "total_survivors",
         "mx", "my", "mz")
     # Mean great-circle distance of the alerts to their base, from the same assignment.
-    dist = (assigned.join(centres.select("base", (F.col("mx") / norm).alias("cx"),
-                                         (F.col("my") / norm).alias("cy"), (F.col("mz") / norm).alias("cz")),
-                          "base")
+    # There are k centres, so they are sent to the alerts and not the alerts to k tasks.
+    dist = (assigned.join(F.broadcast(centres.select(
+                "base", (F.col("mx") / norm).alias("cx"), (F.col("my") / norm).alias("cy"),
+                (F.col("mz") / norm).alias("cz"))), "base")
             .groupBy("base").agg(F.avg(F.lit(6371.0) * F.acos(F.least(F.lit(1.0), F.greatest(F.lit(-1.0),
                 F.col("x") * F.col("cx") + F.col("y") * F.col("cy") + F.col("z") * F.col("cz")))))
                 .alias("mean_distance_km")))

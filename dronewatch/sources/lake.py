@@ -74,10 +74,10 @@ def compact(spark: SparkSession, table: str, new_path: str, target_file_bytes: i
 
 
 def with_day_cell(reports: DataFrame, cell_deg: int = 10) -> DataFrame:
-    """Adds day (date of created) and coarse cell (cell_deg-degree floor), null cells for NaN."""
+    """Adds day (date of created) and coarse cell (cell_deg-degree floor), null cells for NaN and for values no int holds."""
     def cell(c):
         return F.when(F.isnan(c), F.lit(None)).otherwise(
-            (F.floor(F.col(c) / cell_deg) * cell_deg).cast("int"))
+            F.try_multiply(F.floor(F.col(c) / cell_deg), F.lit(cell_deg)).try_cast("int"))
     return reports.select(*REPORT_COLUMNS, F.to_date("created").alias("day"),
                           cell("latitude").alias("cell_lat"), cell("longitude").alias("cell_lon"))
 

@@ -1,7 +1,7 @@
 """The four tables of a drone-report system, stored as Parquet under one folder.
 
 A table named NAME lives at ``<root>/NAME.parquet``, either a single file
-or a folder of Parquet files; both are read with one glob.
+or a folder of Parquet files; both are read alike.
 
 * report_feed: records of the report topic (topic, partition, offset,
   timestamp, key, value);
@@ -29,13 +29,16 @@ def table_path(root: str, name: str) -> str:
 
 
 def table_glob(root: str, name: str) -> str:
-    """Glob matching the table whether it is one file or a folder of files."""
-    return table_path(root, name) + "{,/*.parquet}"
+    """Pattern that matches the table once, whether it is one file or a folder of files.
+
+    A stream takes a plain path for a folder; a pattern may also name a single file.
+    """
+    return table_path(root, name)[:-1] + "[t]"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Batch read with the table's declared schema (no footer inference)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_glob(root, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

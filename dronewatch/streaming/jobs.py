@@ -77,12 +77,13 @@ def archive_positions_once(records: DataFrame, lake_path: str, rejects_path: str
     A capture that overlaps delivers some records twice as identical rows;
     the copy arriving within `lateness` of processing time after the first
     is dropped. A report sent again by its producer has a new position and
-    is kept. The watermark runs on the micro-batch time, so no first
-    arrival is ever dropped as late.
+    is kept, and so is every record without a position. The watermark runs
+    on the micro-batch time, so no first arrival is ever dropped as late.
     """
     once = (records.withColumn("_arrival", F.current_timestamp())
+            .withColumn("_unplaced", F.when(F.col("offset").isNull(), F.expr("uuid()")))
             .withWatermark("_arrival", lateness)
-            .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
+            .dropDuplicatesWithinWatermark(["topic", "partition", "offset", "_unplaced"]))
     good = messages.valid_reports(once)
     bad = messages.report_rejects(once)
     return [file_query(good, lake_path, f"{checkpoint}/lake", trigger),
