@@ -119,12 +119,25 @@ def _missing(f: Field, v: Column) -> Column:
     return v.isNull() | F.is_variant_null(v)
 
 
-def _typed(f: Field, v: Column) -> Column:
+def _number_as_written(name: str, message: Column, parsed: Column) -> Column:
+    """The digits of a number field as they stand in the message (1.50, 1e5), not as the parser prints them.
+
+    Text found elsewhere in the message under the same name counts only if it is the same number.
+    """
+    written = F.regexp_extract(message, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(written.try_cast("double") == parsed.try_cast("double"), written).otherwise(parsed)
+
+
+def _typed(f: Field, v: Column, message: Column) -> Column:
     if f.kind == "time":
         text = F.try_variant_get(v, "$", "string")
         return F.when(text.rlike(LOCAL_DATETIME_PATTERN), text.try_cast("timestamp_ntz"))
-    if f.kind in ("text", "text_or_number"):
-        return F.try_variant_get(v, "$", "string")
+    text = F.try_variant_get(v, "$", "string")
+    if f.kind == "text_or_number":
+        is_number = F.schema_of_variant(v).rlike(_NUMBER_TYPE)
+        return F.when(is_number, _number_as_written(f.name, message, text)).otherwise(text)
+    if f.kind == "text":
+        return text
     return v
 
 
@@ -147,7 +160,7 @@ def decode(df: DataFrame, fields, value_col: str = "value", keep: tuple[str, ...
     for f in fields:
         wrong = wrong | _wrong_type(f, cols[f.name])
         missing = missing | _missing(f, cols[f.name])
-    typed = {f.name: _typed(f, cols[f.name]) for f in fields}
+    typed = {f.name: _typed(f, cols[f.name], F.col("_value")) for f in fields}
     time_fields = [f.name for f in fields if f.kind == "time"]
     bad_time = F.lit(False)
     for name in time_fields:

@@ -76,63 +76,27 @@ def local_datetime_text(ts: Column | str) -> Column:
             .otherwise(F.concat(head, F.lit(":"), F.lpad(sec.cast("string"), 2, "0"), frac_text)))
 
 
-def _fmt(fmt: Column, value: Column) -> Column:
-    """format_string with a per-row format (Java's Formatter; exact, rounding half up)."""
-    return F.call_function("format_string", fmt, value)
-
-
-def exact_float_text(x: Column | str) -> Column:
-    """Shortest digits of a float from its exact decimal value, rounding half to even, in Java's layout.
-
-    p is the fewest significant digits at which a decimal reads back as f:
-    for each p both neighbours of |f| scaled to p digits are tried in
-    double arithmetic (the correctly rounded decimal is one of them). The
-    digits are then Java's exact rounding half up at p digits, except at an
-    exact tie after an even digit, where they are the truncated digits, and
-    the layout is printed from that decimal value. Slow (Java's Formatter),
-    and it keeps whole-stage code generation from compiling well, so it is
-    not the default.
+def _large_float_text(f: Column) -> Column:
+    """Shortest text of a float of 10^7 or more in magnitude: the first precision that reads back.
+
+    Of the powers of two, 2^87 and 2^90 get one digit more than they need.
     """
-    f = _c(x).cast("float")
-    d = f.cast("double")
-    a = F.abs(d)
-    top = F.floor(F.log10(a))
-    p = F.lit(9)
-    for k in range(8, 0, -1):
-        scale = F.pow(F.lit(10.0), F.lit(k - 1) - top)
-        low = F.floor(a * scale)
-        hit = ((low / scale).cast("float") == F.abs(f)) | (((low + 1) / scale).cast("float") == F.abs(f))
-        p = F.when(hit, F.lit(k)).otherwise(p)
-    exact = F.format_string("%.59e", d)
-    digits = F.regexp_replace(F.substring_index(F.regexp_replace(exact, "^-", ""), "e", 1), "[.]", "")
-    exact_exp = F.substring_index(exact, "e", -1).try_cast("int")
-    nxt = digits.substr(p + 1, F.lit(1))
-    even_down = ((nxt == "5") & digits.substr(p + 2, F.lit(100)).rlike("^0*$")
-                 & (digits.substr(p, F.lit(1)).try_cast("int") % 2 == 0))
-    half_up = _fmt(F.concat(F.lit("%."), (p - 1).cast("string"), F.lit("e")), d)
-    truncated = F.concat(F.when(d < 0, F.lit("-")).otherwise(F.lit("")), digits.substr(1, 1), F.lit("."),
-                         digits.substr(F.lit(2), p - 1), F.lit("0e"), exact_exp.cast("string"))
-    value = F.when(even_down, truncated).otherwise(half_up).try_cast("double")
-    exp = F.when(even_down, exact_exp).otherwise(F.substring_index(half_up, "e", -1).try_cast("int"))
-    plain = _fmt(F.concat(F.lit("%."), F.greatest(F.lit(1), p - 1 - exp).cast("string"), F.lit("f")), value)
-    sci = F.regexp_replace(_fmt(F.concat(F.lit("%."), F.greatest(F.lit(1), p - 1).cast("string"), F.lit("e")),
-                                value), "e[+]?(-?)0*([0-9])", "E$1$2")
-    special = F.isnan(f) | (f == float("inf")) | (f == float("-inf")) | (f == 0)
-    return (F.when(f.isNull() | special, f.cast("string"))
-            .otherwise(F.when((exp >= -3) & (exp < 7), plain).otherwise(sci)))
+    texts = [F.format_string(f"%.{digits}e", f.cast("double")) for digits in range(1, 9)]
+    shortest = F.coalesce(*[F.when(t.try_cast("float") == f, t) for t in texts])
+    return F.regexp_replace(shortest, "e[+]0?", "E")
 
 
 def float_text(x: Column | str) -> Column:
     """Shortest decimal that reads back as the same 32-bit float, in Java's layout.
 
     At least one digit after the point, and the d.dddE±n form below 0.001
-    and from 10^7 in magnitude (0.0005 -> 5.0E-4). This is Spark's own cast,
-    Java's Float.toString, which is exactly that from Java 19 on. Java 17
-    prints some values of 10^7 and above with extra digits (all values of
-    the coordinate range print shortest); exact_float_text gives the
-    shortest text on any JVM, at a much higher cost per value.
+    and from 10^7 in magnitude (0.0005 -> 5.0E-4). Below 10^7 this is Spark's own
+    cast. Older JVMs print some larger values with extra digits, so those are
+    formatted here.
     """
-    return _c(x).cast("float").cast("string")
+    f = _c(x).cast("float")
+    large = (F.abs(f) >= 1e7) & (F.abs(f) < float("inf"))
+    return F.when(large, _large_float_text(f)).otherwise(f.cast("string"))
 
 
 def alert_sentence(created: Column | str, latitude: Column | str, longitude: Column | str,

@@ -2,22 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dronewatch.functions.rules import raises_alert
 from dronewatch.functions.text import alert_sentence, ntz_hour_start
 from dronewatch.schemas import ALERT_COLUMNS, NOTIFICATION_SUBJECT
 
+LARGEST_FLOAT = 3.4028234663852886e38
+
 
 def alerting_reports(reports: DataFrame) -> DataFrame:
     """Reports that meet the alert rule (a plain filter, pushed into Parquet scans)."""
     return reports.filter(raises_alert())
 
 
+def _sendable(coordinate: str) -> Column:
+    """An infinite coordinate becomes the largest float of its sign: JSON has no infinity.
+
+    It lies outside every range of places, as the infinite one did, and the
+    rescue team still gets the alert.
+    """
+    c = F.col(coordinate)
+    largest = F.lit(LARGEST_FLOAT).cast("float")
+    return F.when(F.isnan(c), c).otherwise(F.greatest(-largest, F.least(largest, c))).alias(coordinate)
+
+
 def build_alerts(reports: DataFrame) -> DataFrame:
     """Alert rows for reports meeting the rule: the report projected and its sentence."""
-    return alerting_reports(reports).select(
+    placed = alerting_reports(reports).withColumns({c: _sendable(c) for c in ("latitude", "longitude")})
+    return placed.select(
         F.col("created").alias("timestamp"),
         F.col("danger_level").alias("dangerLevel"),
         "survivors", "latitude", "longitude",

@@ -14,6 +14,10 @@ from dronewatch.functions.rules import (is_known_event_type, latitude_in_range,
                                         longitude_in_range, position_in_range, raises_alert)
 from dronewatch.functions.cleanup import clean_event_type
 from dronewatch.schemas import KNOWN_EVENT_TYPES, REPORT_COLUMNS
+from dronewatch.sources.workdir import shared_root
+
+#: Statistics of at most so many event types are broadcast.
+BROADCAST_TYPES = 10_000
 
 _STATS = ("count", "mean", "stddev", "min", "max")
 
@@ -162,14 +166,19 @@ def danger_moving_average(reports: DataFrame, days: int = 7) -> DataFrame:
 def survivor_outliers(reports: DataFrame, z: float = 3.0) -> DataFrame:
     """Reports whose survivors exceed their type's mean by more than `z` sample deviations.
 
-    The per-type mean and deviation come from a partial aggregate, then are
-    joined back by event type. The statistics table has one row per type.
+    The per-type mean and deviation come from a partial aggregate and are
+    stored. Up to BROADCAST_TYPES types they are sent to the reports, so that
+    the few types that hold nearly all rows do not gather in a task each. With
+    more types, the join shuffles by type.
     """
     stats = reports.groupBy("event_type").agg(F.avg(F.col("survivors").cast("double")).alias("_mean"),
                                                F.stddev_samp(F.col("survivors").cast("double")).alias("_sd"))
+    shared_root(reports.sparkSession)  # the statistics are checkpointed there
+    stats = stats.filter(F.col("_sd") > 0).checkpoint()
+    if stats.count() <= BROADCAST_TYPES:
+        stats = F.broadcast(stats)
     return (reports.join(stats, "event_type")
-            .filter(F.col("_sd").isNotNull() & (F.col("_sd") > 0)
-                    & (F.col("survivors") - F.col("_mean") > F.lit(z) * F.col("_sd")))
+            .filter(F.col("survivors") - F.col("_mean") > F.lit(z) * F.col("_sd"))
             .select(*REPORT_COLUMNS, ((F.col("survivors") - F.col("_mean")) / F.col("_sd")).alias("z_score")))
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from dronewatch.operators import alerts as alert_ops
 from dronewatch.operators import approx, feed, messages
-from dronewatch.plans.defaults import RECIPIENT, SENDER
 from dronewatch.schemas import ALERT_COLUMNS
 from dronewatch.sources.tables import (REPORT_FEED, alert_feed, consumer_commits, report_feed, report_lake,
                                        table_glob)
@@ -47,8 +46,7 @@ def feed_alert_messages(spark: SparkSession, root: str) -> DataFrame:
     return messages.encode_alerts(feed_alerts(spark, root))
 
 
-def feed_notifications(spark: SparkSession, root: str, sender: str = SENDER,
-                       recipient: str = RECIPIENT) -> DataFrame:
+def feed_notifications(spark: SparkSession, root: str, sender: str, recipient: str) -> DataFrame:
     """One outbox row per valid alert of the alert feed, as a batch."""
     return alert_ops.build_notifications(messages.valid_alerts(alert_feed(spark, root)), sender, recipient)
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from dronewatch.operators import alerts as alert_ops
 from dronewatch.operators import feed, messages
-from dronewatch.plans.defaults import RECIPIENT, SENDER
 from dronewatch.schemas import ALERT_TOPIC, NOTIFICATION, REPORT_TOPIC
 from dronewatch.sources.tables import alert_feed, consumer_commits, report_feed
 from dronewatch.sources.topics import write_topic
@@ -35,8 +34,8 @@ def alerts_resume_from_commits(spark: SparkSession, root: str, group_id: str = "
     return messages.valid_alerts(spark.read.schema("key string, value string").parquet(topic))
 
 
-def notifications_resume_from_commits(spark: SparkSession, root: str, group_id: str = "notifying",
-                                      sender: str = SENDER, recipient: str = RECIPIENT) -> DataFrame:
+def notifications_resume_from_commits(spark: SparkSession, root: str, sender: str, recipient: str,
+                                      group_id: str = "notifying") -> DataFrame:
     """Outbox rows for the alert records the notifying group has not yet read."""
     unread = feed.resume_positions(alert_feed(spark, root), consumer_commits(spark, root), group_id, ALERT_TOPIC)
     outbox = new_run_folder(spark, "notifications_resume")
@@ -44,8 +43,7 @@ def notifications_resume_from_commits(spark: SparkSession, root: str, group_id:
     return spark.read.schema(NOTIFICATION).parquet(outbox)
 
 
-def notifications_distinct(spark: SparkSession, root: str, sender: str = SENDER,
-                           recipient: str = RECIPIENT) -> DataFrame:
+def notifications_distinct(spark: SparkSession, root: str, sender: str, recipient: str) -> DataFrame:
     """Outbox with each distinct alert mailed once, however often it was published."""
     alerts = alert_ops.distinct_alerts(messages.valid_alerts(alert_feed(spark, root)))
     outbox = new_run_folder(spark, "notifications_distinct")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dronewatch.operators import analytics, messages
-from dronewatch.plans.defaults import RECIPIENT, SENDER
 from dronewatch.schemas import NOTIFICATION, REPORT
+from dronewatch.sources import lake
 from dronewatch.sources.tables import ALERT_FEED, REPORT_FEED, report_lake, stream_table
 from dronewatch.sources.workdir import new_run_folder
 from dronewatch.streaming import jobs, live
@@ -86,7 +86,7 @@ def stream_alerts_once(spark: SparkSession, root: str, run: str | None = None) -
     return _alert_topic_rows(spark, f"{run}/alert_topic")
 
 
-def stream_notifications(spark: SparkSession, root: str, sender: str = SENDER, recipient: str = RECIPIENT,
+def stream_notifications(spark: SparkSession, root: str, sender: str, recipient: str,
                          run: str | None = None) -> DataFrame:
     """Turn the alert stream into a notification outbox; returns the outbox."""
     run = run or new_run_folder(spark, "stream_notifications")
@@ -95,7 +95,7 @@ def stream_notifications(spark: SparkSession, root: str, sender: str = SENDER, r
     return spark.read.schema(NOTIFICATION).parquet(f"{run}/outbox")
 
 
-def stream_notifications_once(spark: SparkSession, root: str, sender: str = SENDER, recipient: str = RECIPIENT,
+def stream_notifications_once(spark: SparkSession, root: str, sender: str, recipient: str,
                               run: str | None = None) -> DataFrame:
     """Outbox from the alert stream with an alert republished within 30 minutes of its first arrival mailed once."""
     run = run or new_run_folder(spark, "stream_notifications_once")
@@ -104,7 +104,7 @@ def stream_notifications_once(spark: SparkSession, root: str, sender: str = SEND
     return spark.read.schema(NOTIFICATION).parquet(f"{run}/outbox")
 
 
-def reports_to_outbox(spark: SparkSession, root: str, sender: str = SENDER, recipient: str = RECIPIENT,
+def reports_to_outbox(spark: SparkSession, root: str, sender: str, recipient: str,
                       run: str | None = None) -> DataFrame:
     """The whole chain: report messages -> alert topic -> notification outbox."""
     run = run or new_run_folder(spark, "reports_to_outbox")
@@ -157,8 +157,7 @@ def stream_hourly_counts_watermark(spark: SparkSession, root: str, lateness: str
     """Hourly report counts per event type, finalized once report time passes the lateness limit."""
     run = run or new_run_folder(spark, "stream_hourly_counts_watermark")
     jobs.await_all(jobs.finalized_hourly_counts(_reports(spark, root), f"{run}/out", f"{run}/checkpoint", lateness))
-    return spark.read.schema("window_start timestamp_ntz, window_end timestamp_ntz, event_type string, "
-                             "report_count bigint").parquet(f"{run}/out")
+    return jobs.read_finalized_hourly_counts(spark, f"{run}/out")
 
 
 def stream_dedup_by_id(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
@@ -186,16 +185,21 @@ def stream_cell_alerts(spark: SparkSession, root: str, run: str | None = None) -
 def stream_ids_known_in_lake(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Incoming reports whose id already exists in the archive, with how many lake rows carry it.
 
-    The lake is reduced once, at start, to one row per id (a partial
-    aggregate) and stored as a table bucketed by id. Each micro-batch then
-    joins against that table: only the batch's own rows are shuffled to the
-    buckets, and the lake is never rescanned per batch.
+    The lake is reduced once, before the first start, to one row per id (a
+    partial aggregate) and stored bucketed. Each micro-batch then joins
+    against that table: only the batch's own rows are shuffled to the
+    buckets, and the lake is never rescanned per batch. A restart on the same
+    folder, also in a new session, uses the stored ids.
+
+    Ids with a large share of the lake are stored once per spread number, and
+    reports with such an id take one of these numbers by their topic position,
+    so no task gets all reports of a hot id.
     """
     run = run or new_run_folder(spark, "stream_ids_known_in_lake")
-    table = "dronewatch_lake_ids_" + run.rsplit("/", 1)[-1]
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (report_lake(spark, root).groupBy("id").agg(F.count(F.lit(1)).alias("lake_rows"))
-     .write.bucketBy(buckets, "id").sortBy("id").option("path", f"{run}/lake_ids").saveAsTable(table))
-    hits = _valid(spark, root).join(spark.table(table), "id").select("partition", "offset", "id", "lake_rows")
+    ids, hot = lake.known_ids(spark, report_lake(spark, root), f"{run}/lake_ids")
+    spread = F.when(F.col("hot"), F.pmod(F.xxhash64("partition", "offset"), F.lit(lake.HOT_ID_SPREAD)).cast("int"))
+    hits = (_valid(spark, root).join(F.broadcast(hot), "id", "left")
+            .withColumn("spread", F.coalesce(spread, F.lit(0)))
+            .join(ids, ["id", "spread"]).select("partition", "offset", "id", "lake_rows"))
     jobs.await_all(jobs.file_query(hits, f"{run}/out", f"{run}/checkpoint", jobs.AVAILABLE_NOW))
     return spark.read.schema("partition int, offset bigint, id string, lake_rows bigint").parquet(f"{run}/out")

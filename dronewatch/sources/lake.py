@@ -12,14 +12,20 @@ later housekeeping step owned by whoever manages retention.
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dronewatch.schemas import REPORT, REPORT_COLUMNS
 
+#: An id with one in so many of the lake's rows is hot; its reports are spread over so many join keys.
+HOT_ID_SHARE = 1000
+HOT_ID_SPREAD = 64
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]):
@@ -43,7 +49,11 @@ def scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def append(reports: DataFrame, path: str) -> None:
-    """Append a batch of reports as new files; existing files are never rewritten."""
+    """Append a batch of reports as new files; existing files are never rewritten.
+
+    Not for a folder that a stream writes to: readers of such a folder see the
+    stream's own files only. `live_lake` takes both.
+    """
     reports.select(*REPORT_COLUMNS).write.mode("append").parquet(path)
 
 
@@ -56,23 +66,68 @@ def register(spark: SparkSession, table: str, path: str) -> None:
         spark.catalog.createTable(table, path=path, source="parquet", schema=REPORT)
 
 
+def write_packed(rows: DataFrame, path: str, target_file_bytes: int) -> None:
+    """Write rows read from files as files of about `target_file_bytes`, without a shuffle.
+
+    Spark packs files into read splits of up to
+    spark.sql.files.maxPartitionBytes. Here that is the target, files are
+    packed by their bytes (no per-file open cost) and splits are not made
+    smaller to spread work over cores, so each read task writes one file of
+    about the target size.
+    """
+    with session_settings(rows.sparkSession, {"spark.sql.files.maxPartitionBytes": str(target_file_bytes),
+                                              "spark.sql.files.openCostInBytes": "1",
+                                              "spark.sql.files.minPartitionNum": "1"}):
+        rows.write.mode("errorifexists").parquet(path)
+
+
 def compact(spark: SparkSession, table: str, new_path: str, target_file_bytes: int = 512 * 1024 * 1024) -> None:
     """Rewrite the table's files toward `target_file_bytes` each and switch the table to them.
 
-    Rows are copied unchanged (same multiset, same values bit for bit) and
-    without a shuffle: Spark packs files into read splits of up to
-    spark.sql.files.maxPartitionBytes. For the rewrite that is the target,
-    files are packed by their bytes (no per-file open cost) and splits are
-    not made smaller to spread work over cores, so each read task writes one
-    file of about the target size.
+    Rows are copied unchanged (same multiset, same values bit for bit). Use it
+    on a lake that no stream writes to; `live_lake` is for the others.
     """
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(target_file_bytes),
-                                  "spark.sql.files.openCostInBytes": "1",
-                                  "spark.sql.files.minPartitionNum": "1"}):
-        spark.table(table).write.mode("errorifexists").parquet(new_path)
+    write_packed(spark.table(table), new_path, target_file_bytes)
     register(spark, table, new_path)
 
 
+def known_ids(spark: SparkSession, reports: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Row counts per report id, stored under `path` on the first call and reused on later ones.
+
+    Returns (id, spread, lake_rows), bucketed by id and spread, and (id, hot)
+    for the hot ids. An id is hot with 1/HOT_ID_SHARE of all rows or more, so
+    there are at most HOT_ID_SHARE of them, whatever the size of the lake. Hot
+    ids have HOT_ID_SPREAD rows, numbered by `spread`, other ids one.
+
+    The list of hot ids and the number of buckets are written last; without
+    them the counts are taken anew, in a new folder.
+    """
+    try:
+        about = spark.read.parquet(f"{path}/about").first()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        about = None
+    name = about["counts"] if about else f"counts_{uuid.uuid4().hex}"
+    table = f"dronewatch_{name}"
+    if about is None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        hot_rows = F.greatest(F.lit(2), F.lit(reports.count() / HOT_ID_SHARE))
+        counts = reports.groupBy("id").agg(F.count(F.lit(1)).alias("lake_rows"))
+        last = F.when(F.col("lake_rows") >= hot_rows, HOT_ID_SPREAD - 1).otherwise(0)
+        (counts.select("id", F.explode(F.sequence(F.lit(0), last)).alias("spread"), "lake_rows")
+         .write.bucketBy(buckets, "id", "spread").sortBy("id", "spread").option("path", f"{path}/{name}")
+         .saveAsTable(table))
+        hot = spark.table(table).filter(F.col("spread") == 1).select("id", F.lit(True).alias("hot"))
+        hot.write.parquet(f"{path}/hot_{name}")
+        spark.createDataFrame([(name, buckets)], "counts string, buckets int").coalesce(1).write.parquet(f"{path}/about")
+    elif not spark.catalog.tableExists(table):
+        spark.sql(f"CREATE TABLE {table} (id STRING, spread INT, lake_rows BIGINT) USING parquet "
+                  f"CLUSTERED BY (id, spread) SORTED BY (id, spread) INTO {about['buckets']} BUCKETS "
+                  f"LOCATION '{path}/{name}'")
+    return spark.table(table), spark.read.schema("id string, hot boolean").parquet(f"{path}/hot_{name}")
+
+
 def with_day_cell(reports: DataFrame, cell_deg: int = 10) -> DataFrame:
     """Adds day (date of created) and coarse cell (cell_deg-degree floor), null cells for NaN and for values no int holds."""
     def cell(c):

@@ -12,13 +12,13 @@ queries, each with its own checkpoint, so both stay exactly-once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dronewatch.operators import alerts as alert_ops
 from dronewatch.operators import messages
-from dronewatch.functions.text import instant_to_ntz, ntz_to_instant
+from dronewatch.functions.text import ntz_hour_start, ntz_to_instant
 from dronewatch.schemas import ALERT_COLUMNS, REPORT_COLUMNS
 from dronewatch.streaming.state_sink import snapshot_writer
 
@@ -149,17 +149,18 @@ def notify_once(alert_records: DataFrame, outbox_path: str, rejects_path: str, c
 
 
 def first_seen_reports(records: DataFrame, out_path: str, checkpoint: str,
-                       trigger: dict = AVAILABLE_NOW, salts: int = 16) -> StreamingQuery:
+                       trigger: dict = AVAILABLE_NOW, salts: int | None = None) -> StreamingQuery:
     """Pass each report id once; later messages with a seen id are dropped for the whole run.
 
     Deduplication runs in two stages so that one id keying a large share of
     the stream is not handled by one task: first per (id, salt), the salt a
-    hash of the topic position (spreading a hot id over `salts` tasks), then
-    per id, which then sees at most `salts` rows of any id over the whole
+    hash of the topic position (spreading a hot id over `salts` tasks, by
+    default as many as there are shuffle partitions), then per id, which then sees at most `salts` rows of any id over the whole
     run. Without a lateness limit the state holds every id seen, so it grows
     with the number of distinct ids; on a cluster, run it with the RocksDB
     state store provider so that state lives on local disk, not the JVM heap.
     """
+    salts = salts or int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     firsts = (messages.valid_reports(records, extra=("partition", "offset"))
               .withColumn("_salt", F.pmod(F.xxhash64("partition", "offset"), F.lit(salts)))
               .dropDuplicates(["id", "_salt"])
@@ -184,18 +185,35 @@ def finalized_hourly_counts(records: DataFrame, out_path: str, checkpoint: str,
     arriving for an already-finalized window are dropped. As everywhere in
     Structured Streaming, a micro-batch judges late rows by the watermark
     of the batch before it and closes windows with its own.
+
+    A report dated ahead of its arrival at the broker moves the watermark only
+    to that arrival, so a drone with a wrong clock closes no window early. Such
+    reports are written with the hour they arrived in, apart from the others
+    of their window: read the result with `read_finalized_hourly_counts`,
+    which adds the parts up.
     """
     # Event-time watermarks need a zoned timestamp: report time is taken as UTC wall-clock.
-    valid = (messages.valid_reports(records).withColumn("event_time", ntz_to_instant("created"))
-             .withWatermark("event_time", lateness))
-    counts = (valid.groupBy(F.window("event_time", "1 hour"), "event_type")
+    arrival = F.coalesce("timestamp", F.current_timestamp())
+    valid = (messages.valid_reports(records, extra=("timestamp",))
+             .withColumn("clock", F.least(ntz_to_instant("created"), arrival))
+             .withColumn("hour_start", ntz_hour_start("created"))
+             .withWatermark("clock", lateness))
+    counts = (valid.groupBy(F.window("clock", "1 hour"), "hour_start", "event_type")
               .agg(F.count(F.lit(1)).alias("report_count"))
-              .select(instant_to_ntz("window.start").alias("window_start"),
-                      instant_to_ntz("window.end").alias("window_end"), "event_type", "report_count"))
+              .select(F.col("hour_start").alias("window_start"),
+                      (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                      "event_type", "report_count"))
     return (counts.writeStream.outputMode("append").format("parquet")
             .option("checkpointLocation", checkpoint).trigger(**trigger).start(out_path))
 
 
+def read_finalized_hourly_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The counts written by `finalized_hourly_counts`, one row per window and event type."""
+    parts = spark.read.schema("window_start timestamp_ntz, window_end timestamp_ntz, event_type string, "
+                              "report_count bigint").parquet(path)
+    return parts.groupBy("window_start", "window_end", "event_type").agg(F.sum("report_count").alias("report_count"))
+
+
 def await_all(queries) -> None:
     """Wait for every query to finish; re-raise the first failure."""
     qs = queries if isinstance(queries, list) else [queries]

@@ -50,7 +50,8 @@ def test_notifications_resume(spark, odd):
         v["message"] for r in alert_feed(spark, odd).collect()
         for reason, v in [reference_decode(r["value"], ALERT)]
         if reason is None and (r["partition"] not in latest or r["offset"] >= latest[r["partition"]][1]))
-    got = collections.Counter(r["body"] for r in resume.notifications_resume_from_commits(spark, odd).collect())
+    got = collections.Counter(r["body"] for r in resume.notifications_resume_from_commits(
+        spark, odd, "a@example.org", "b@example.org").collect())
     assert got == want
 
 

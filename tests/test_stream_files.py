@@ -64,12 +64,12 @@ def test_strict_archive_keeps_earlier_batches(spark, data_dir):
         assert lake.count() == messages.valid_reports(good.filter(F.col("partition") < 4)).count()
 
 
-def _messages(spark, rows, offset0):
+def _messages(spark, rows, offset0, arrival=dt.datetime(2026, 3, 3)):
     reports = spark.createDataFrame(rows, REPORT)
     return messages.encode_reports(reports).select(
         F.lit("drone-reports").alias("topic"), F.lit(0).alias("partition"),
         (F.monotonically_increasing_id() + offset0).alias("offset"),
-        F.current_timestamp().alias("timestamp"), "key", "value")
+        F.lit(arrival).alias("timestamp"), "key", "value")
 
 
 def test_watermark_drops_stragglers(spark):
@@ -91,6 +91,26 @@ def test_watermark_drops_stragglers(spark):
     assert got == {(dt.datetime(2026, 3, 2, 10, 0), 2)}
 
 
+def test_a_clock_set_ahead_closes_no_window(spark):
+    run = new_run_folder(spark, "test_clock_ahead")
+    topic = f"{run}/topic"
+    t = dt.datetime(2026, 3, 2, 10, 15)
+    h = dt.timedelta(hours=1)
+    # Made-up reports: one drone believes it is 2099. Reports of the same hour that come later still count.
+    _add_file(_messages(spark, [("a", t, 1.0, 1.0, "flood", 1, 1),
+                                ("x", t.replace(year=2099), 1.0, 1.0, "flood", 1, 1)], 0, t), topic)
+    for i in (1, 2):
+        _add_file(_messages(spark, [(f"b{i}", t, 1.0, 1.0, "flood", 1, 1)], 10 * i, t), topic)
+    for i in (3, 4):
+        _add_file(_messages(spark, [(f"c{i}", t + 5 * h, 1.0, 1.0, "flood", 1, 1)], 10 * i, t + 5 * h), topic)
+    jobs.await_all(jobs.finalized_hourly_counts(stream_topic(spark, topic, options=ONE_FILE), f"{run}/out",
+                                                f"{run}/ckpt", "2 hours"))
+    got = {(r["window_start"], r["window_end"], r["report_count"])
+           for r in jobs.read_finalized_hourly_counts(spark, f"{run}/out").collect()}
+    hour = dt.datetime(2026, 3, 2, 10, 0)
+    assert got == {(hour, hour + h, 3), (hour.replace(year=2099), hour.replace(year=2099) + h, 1)}
+
+
 def test_live_aggregate_snapshots_across_batches(spark, data_dir):
     from dronewatch.operators import analytics
     from dronewatch.streaming.state_sink import latest_snapshot_id, read_current_state

@@ -63,7 +63,14 @@ def test_ids_known_in_lake_equals_batch_join(spark, data_dir):
     from pyspark.sql import functions as F
     from dronewatch.sources.tables import report_lake
     root = f"{data_dir}/odd"
-    got = streams.stream_ids_known_in_lake(spark, root)
+    run = new_run_folder(spark, "test_known_ids")
+    streams.stream_ids_known_in_lake(spark, root, run=run)
+    # A new session may know nothing of the tables the first run registered.
+    for t in spark.catalog.listTables():
+        if t.name.startswith("dronewatch_counts_"):
+            spark.sql(f"DROP TABLE {t.name}")
+    got = streams.stream_ids_known_in_lake(spark, root, run=run)
+    assert spark.read.parquet(*[f"{run}/lake_ids/hot_*"]).count() > 0
     counts = report_lake(spark, root).groupBy("id").agg(F.count(F.lit(1)).alias("lake_rows"))
     want = (messages.valid_reports(report_feed(spark, root), extra=("partition", "offset"))
             .join(counts, "id").select("partition", "offset", "id", "lake_rows"))

@@ -6,7 +6,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from dronewatch.functions.text import exact_float_text, float_text, local_datetime_text, ntz_hour_start, ntz_micros
+from dronewatch.functions.text import float_text, local_datetime_text, ntz_hour_start, ntz_micros
 
 from .test_feed_reference import _java_float, _java_time
 
@@ -40,12 +40,8 @@ def test_times(spark):
 def test_floats(spark):
     rng = np.random.default_rng(5)
     coordinates = np.concatenate([rng.uniform(-400, 400, 10000), rng.uniform(-0.002, 0.002, 5000)]).astype(np.float32)
-    anywhere = (10.0 ** rng.uniform(-8, 9, 5000) * rng.choice([-1, 1], 5000)).astype(np.float32)
-    df = spark.createDataFrame([(float(v), True) for v in coordinates] + [(float(v), False) for v in anywhere],
-                               "f float, coordinate boolean")
-    rows = df.select("f", "coordinate", float_text("f").alias("s"), exact_float_text("f").alias("exact")).collect()
-    for r in rows:
-        assert r["exact"] == _java_float(r["f"])
-        assert np.float32(r["exact"].replace("E", "e")) == np.float32(r["f"])
-        if r["coordinate"]:
-            assert r["s"] == r["exact"]
+    large = (10.0 ** rng.uniform(7, 38, 5000) * rng.choice([-1, 1], 5000)).astype(np.float32)
+    df = spark.createDataFrame([(float(v),) for v in np.concatenate([coordinates, large])], "f float")
+    for r in df.select("f", float_text("f").alias("s")).collect():
+        assert r["s"] == _java_float(r["f"])
+        assert np.float32(r["s"].replace("E", "e")) == np.float32(r["f"])
