@@ -18,9 +18,21 @@ def _reject_constant(name):
     raise ValueError(name)
 
 
+class Written(float):
+    """A number that prints as it stands in the message."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+    def __str__(self):
+        return self.text
+
+
 def _first_object(value):
     text = value.lstrip(" \t\r\n")
-    obj, _ = json.JSONDecoder(parse_constant=_reject_constant).raw_decode(text)
+    obj, _ = json.JSONDecoder(parse_float=Written, parse_constant=_reject_constant).raw_decode(text)
     if not isinstance(obj, dict):
         raise ValueError("not an object")
     return obj
