@@ -181,7 +181,10 @@ def links(docs: DataFrame, sketched: DataFrame, width: int, percent: int, key: s
 
 
 def groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: key, text_hash, n_shingles and group (the smallest key reachable by links, itself included)."""
+    """Per document: key, text_hash, n_shingles, group (the smallest key reachable by links, itself included) and root.
+
+    The root tells groups apart even where keys are null or repeated; it is null for a document without words.
+    """
     spark = docs.sparkSession
     shared_root(spark)
     path = new_run_folder(spark, "shingle-sketch")
@@ -192,17 +195,17 @@ def groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_i
              .join(joined.withColumnRenamed("vid", "set_hash"), "set_hash", "left")
              .select("set_hash", F.coalesce("label", "set_hash").alias("root"), "least"))
     names = new_run_folder(spark, "shingle-groups")
-    (named.join(named.groupBy("root").agg(F.min("least").alias("group")), "root").select("set_hash", "group")
+    (named.join(named.groupBy("root").agg(F.min("least").alias("group")), "root").select("set_hash", "group", "root")
      .write.parquet(names))
     return (sketched.join(spark.read.parquet(names), "set_hash", "left")
-            .select("key", "text_hash", "n_shingles", F.coalesce("group", "key").alias("group")))
+            .select("key", "text_hash", "n_shingles", F.coalesce("group", "key").alias("group"), "root"))
 
 
 def without_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id",
                         text: str = "text") -> DataFrame:
     """The documents with one left of every group, the one of smallest key; documents without words all stay."""
     found = groups(docs, width, percent, key, text).where("n_shingles > 0")
-    stay = found.groupBy("group").agg(F.min(F.struct(F.col("key").isNull(), "key", "text_hash")).alias("d")).select(
+    stay = found.groupBy("root").agg(F.min(F.struct(F.col("key").isNull(), "key", "text_hash")).alias("d")).select(
         F.col("d.key").alias("_key"), F.col("d.text_hash").alias("_hash"))
     hashed = docs.withColumn("_own", F.xxhash64(F.col(f"`{text}`")))
     has_words = F.coalesce(F.col(f"`{text}`").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
