@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,25 @@ ALSO = 0.2
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BLOCK = frozenset("""address article blockquote body caption center dd details div dl dt fieldset figcaption figure
 h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead title tr ul""".split())
+_STARTS_BLOCK = _BLOCK | frozenset("aside dialog footer form header menu nav search".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_CELLS, _ROWS = frozenset(["td", "th"]), frozenset(["td", "th", "tr", "caption", "colgroup"])
+_ROW_GROUPS = _ROWS | {"thead", "tbody", "tfoot"}
+#: What tags inside a table, a cell or an item leave open around it.
+_AROUND_ROWS = frozenset(["html", "table"])
+_AROUND_CELLS = _AROUND_ROWS | {"caption", "td", "th"}
+_AROUND_ITEMS = (_STARTS_BLOCK | _AROUND_CELLS) - {"address", "div", "p"}
+#: By start tag: the open elements that end there without an end tag, and what stays open around them.
+_ENDS = {
+    "li": (frozenset(["li"]), _AROUND_ITEMS),
+    **dict.fromkeys(["dt", "dd"], (frozenset(["dt", "dd"]), _AROUND_ITEMS)),
+    **dict.fromkeys(_CELLS, (_CELLS, _AROUND_ROWS)),
+    "tr": (_ROWS, _AROUND_ROWS),
+    **dict.fromkeys(["thead", "tbody", "tfoot"], (_ROW_GROUPS, _AROUND_ROWS)),
+    **dict.fromkeys(["rt", "rp"], (frozenset(["rt", "rp"]), _AROUND_CELLS | {"ruby"})),
+    **{t: (frozenset([t]), _AROUND_CELLS) for t in ("a", "button", "option")},
+}
+_CODE = frozenset("script style textarea".split())
 _RAW = frozenset("script style noscript template textarea title iframe svg math canvas".split())
 _DROPPED = frozenset("nav header footer aside form button select dialog menu head object video audio".split())
 _DROPPED_NAME = re.compile(
@@ -64,13 +83,63 @@ def _is_dropped(tag: str, attributes: str, inside_article: bool) -> bool:
     return False
 
 
+class OpenElements:
+    """The elements around a place in a page, ended as HTML ends them, with or without an end tag."""
+
+    def __init__(self) -> None:
+        self.tags: list[str] = []
+        #: Place of the dropped element in `tags`, if inside one.
+        self.dropped: int | None = None
+
+    def start(self, tag: str) -> None:
+        """End what a start tag ends."""
+        if tag in _STARTS_BLOCK:
+            self._close(self._find({"p"}, _AROUND_CELLS | {"button"}))
+        if tag in _ENDS:
+            self._close(self._find(*_ENDS[tag], outermost=True))
+        elif tag in _HEADINGS and self.tags and self.tags[-1] in _HEADINGS:
+            self._close(len(self.tags) - 1)
+
+    def end(self, tag: str) -> None:
+        """End the nearest element of an end tag, and what is open inside it."""
+        names = _HEADINGS if tag in _HEADINGS else {tag}
+        around = _AROUND_ROWS if tag == "table" or tag in _ROW_GROUPS else _AROUND_CELLS
+        at = self._find(names, around | {"ol", "ul"} if tag == "li" else around | {"button"} if tag == "p" else around)
+        if at is not None and tag not in _STARTS_BLOCK and not _STARTS_BLOCK.isdisjoint(self.tags[at:]):
+            del self.tags[at]  # blocks outlast an inline element that ends inside them
+            if self.dropped is not None and at <= self.dropped:
+                self.dropped = self.dropped - 1 if at < self.dropped else None
+        else:
+            self._close(at)
+
+    def _find(self, names: Set[str], around: Set[str], outermost: bool = False) -> int | None:
+        found = None
+        if names.isdisjoint(self.tags):
+            return None
+        for i in range(len(self.tags) - 1, -1, -1):
+            if self.tags[i] in names:
+                found = i
+                if not outermost:
+                    break
+            elif self.tags[i] in around:
+                break
+        return found
+
+    def _close(self, at: int | None) -> None:
+        if at is not None:
+            del self.tags[at:]
+            if self.dropped is not None and at <= self.dropped:
+                self.dropped = None
+
+
 def lines_of(page: str) -> list[tuple[str, int]]:
     """Text lines of a page with how many of their characters are links; ("", 0) where a part was removed."""
     lines: list[tuple[str, int]] = []
     text: list[str] = []
     linked: list[str] = []
-    in_link = in_article = False
-    skip, depth, at = "", 0, 0
+    in_link = False
+    around = OpenElements()
+    at = 0
 
     def close_line() -> None:
         if text:
@@ -83,7 +152,7 @@ def lines_of(page: str) -> list[tuple[str, int]]:
     while at < len(page):
         m = _TAG.search(page, at)
         piece = page[at:m.start() if m else None]
-        if piece and not skip:
+        if piece and around.dropped is None:
             text.append(piece)
             if in_link:
                 linked.append(piece)
@@ -93,24 +162,25 @@ def lines_of(page: str) -> list[tuple[str, int]]:
         if not m[2]:
             continue
         closing, tag = bool(m[1]), m[2].lower()
-        if skip:
-            if tag == skip and not m[3].endswith("/"):
-                depth += -1 if closing else 1
-                if not depth:
-                    skip = ""
-            continue
-        if not closing and tag in _RAW:
+        if not closing and tag in (_RAW if around.dropped is None else _CODE):
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             if tag == "title":
                 close_line()
             continue
-        if tag == "article":
-            in_article = not closing
-        if not closing and tag not in _VOID and not m[3].endswith("/") and _is_dropped(tag, m[3], in_article):
+        opens = not closing and tag not in _VOID and not m[3].endswith("/")
+        if closing:
+            around.end(tag)
+        else:
+            around.start(tag)
+        if opens:
+            around.tags.append(tag)
+        if around.dropped is not None:
+            continue
+        if opens and _is_dropped(tag, m[3], "article" in around.tags):
             close_line()
             lines += [("", 0)] * GAP
-            skip, depth = tag, 1
+            around.dropped = len(around.tags) - 1
         elif tag == "a":
             in_link = not closing
         elif tag == "br":
