@@ -5,8 +5,10 @@ element) and empty lines where menus, headers, footers, side columns,
 notices, adverts, forms, comments and scripts stood. Summing text lengths over
 a sliding window of lines gives a curve: it surges where an article begins
 and dives where it ends. Text between a surge and its dive is one stretch.
-The stretch with most text is the article; further stretches belong to it
-when they are of similar weight and not made of links.
+The stretch with most text is the article. All other text in the same
+article element, or else in the same content container, belongs to it too,
+however short; stretches outside belong to it when they are of similar weight
+and not made of links.
 
 A null or empty page has no text. Pages are handled one by one, so repeated
 rows and ids need no care; an empty table gives an empty result.
@@ -16,6 +18,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator, Set
 
 import numpy as np
@@ -28,7 +31,7 @@ from dronewatch.llm.pieces import in_parts, texts_of
 WINDOW = 3
 #: Empty lines that stand for a removed part, so that no window spans it.
 GAP = WINDOW
-#: Least text of another stretch, as a share of the largest one's, to count as part of the article.
+#: Least text of a stretch outside the article's container, as a share of the largest one's, to count as part of it.
 ALSO = 0.2
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -60,6 +63,7 @@ _DROPPED_NAME = re.compile(
     r"footer|header|masthead|login|signup|menu|nav|navbar|navigation|newsletter|notices?|alert|modal|overlay|popup|"
     r"pager|pagination|promo|promoted|related|share|sharing|sidebar|side|social|sponsor(ed)?|subscribe|subscription|"
     r"tags|toolbar|widgets?|disqus)($|[\s_-])", re.IGNORECASE)
+_CONTENT_NAME = re.compile(r"(^|[\s_-])(content|article|story|post|entry)($|[\s_-])", re.IGNORECASE)
 _DROPPED_ROLE = frozenset("navigation banner contentinfo complementary search form alert dialog menu".split())
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
 _NAMES = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
@@ -83,14 +87,32 @@ def _is_dropped(tag: str, attributes: str, inside_article: bool) -> bool:
     return False
 
 
+def _is_content(tag: str, attributes: str) -> bool:
+    if tag == "main":
+        return True
+    if tag not in _BLOCK or tag in ("body", "html") or "=" not in attributes:
+        return False
+    return any(said.lower() == "main" if name.lower() == "role" else
+               name.lower() in ("class", "id") and _CONTENT_NAME.search(said)
+               for name, said in ((name, "".join(value)) for name, *value in _NAMES.findall(attributes)))
+
+
 class OpenElements:
     """The elements around a place in a page, ended as HTML ends them, with or without an end tag."""
 
     def __init__(self) -> None:
         self.tags: list[str] = []
+        #: For each of `tags`, the outermost article around it (above 0), else content container (below 0), else 0.
+        self.homes: list[int] = []
         #: Place of the dropped element in `tags`, if inside one.
         self.dropped: int | None = None
 
+    def add(self, tag: str, home: int) -> None:
+        """Open an element; `home` is what it is called if it is the outermost article or content container."""
+        outer = self.homes[-1] if self.homes else 0
+        self.tags.append(tag)
+        self.homes.append(home if home > 0 >= outer or not outer else outer)
+
     def start(self, tag: str) -> None:
         """End what a start tag ends."""
         if tag in _STARTS_BLOCK:
@@ -106,7 +128,7 @@ class OpenElements:
         around = _AROUND_ROWS if tag == "table" or tag in _ROW_GROUPS else _AROUND_CELLS
         at = self._find(names, around | {"ol", "ul"} if tag == "li" else around | {"button"} if tag == "p" else around)
         if at is not None and tag not in _STARTS_BLOCK and not _STARTS_BLOCK.isdisjoint(self.tags[at:]):
-            del self.tags[at]  # blocks outlast an inline element that ends inside them
+            del self.tags[at], self.homes[at]  # blocks outlast an inline element that ends inside them
             if self.dropped is not None and at <= self.dropped:
                 self.dropped = self.dropped - 1 if at < self.dropped else None
         else:
@@ -127,25 +149,28 @@ class OpenElements:
 
     def _close(self, at: int | None) -> None:
         if at is not None:
-            del self.tags[at:]
+            del self.tags[at:], self.homes[at:]
             if self.dropped is not None and at <= self.dropped:
                 self.dropped = None
 
 
-def lines_of(page: str) -> list[tuple[str, int]]:
-    """Text lines of a page with how many of their characters are links; ("", 0) where a part was removed."""
-    lines: list[tuple[str, int]] = []
+def lines_of(page: str) -> list[tuple[str, int, int]]:
+    """Text lines of a page, how many of their characters are links, and their article or content container (0: none).
+
+    ("", 0, 0) stands where a part was removed.
+    """
+    lines: list[tuple[str, int, int]] = []
     text: list[str] = []
     linked: list[str] = []
     in_link = False
     around = OpenElements()
-    at = 0
+    at = home = 0
 
     def close_line() -> None:
         if text:
             line = _SPACE.sub(" ", html.unescape("".join(text))).strip()
             if line:
-                lines.append((line, len(_SPACE.sub(" ", html.unescape("".join(linked))).strip())))
+                lines.append((line, len(_SPACE.sub(" ", html.unescape("".join(linked))).strip()), home))
             text.clear()
             linked.clear()
 
@@ -154,6 +179,7 @@ def lines_of(page: str) -> list[tuple[str, int]]:
         piece = page[at:m.start() if m else None]
         if piece and around.dropped is None:
             text.append(piece)
+            home = around.homes[-1] if around.homes else 0
             if in_link:
                 linked.append(piece)
         if not m:
@@ -174,12 +200,12 @@ def lines_of(page: str) -> list[tuple[str, int]]:
         else:
             around.start(tag)
         if opens:
-            around.tags.append(tag)
+            around.add(tag, m.end() if tag == "article" else -m.end() if _is_content(tag, m[3]) else 0)
         if around.dropped is not None:
             continue
         if opens and _is_dropped(tag, m[3], "article" in around.tags):
             close_line()
-            lines += [("", 0)] * GAP
+            lines += [("", 0, 0)] * GAP
             around.dropped = len(around.tags) - 1
         elif tag == "a":
             in_link = not closing
@@ -205,12 +231,20 @@ def stretches(sizes: np.ndarray) -> list[tuple[int, int]]:
 def main_text(page: str) -> str:
     """The article's blocks, joined by empty lines."""
     lines = lines_of(page)
-    found = stretches(np.array([len(t) for t, _ in lines], np.int64))
-    plain = [sum(len(t) - linked for t, linked in lines[a:b]) for a, b in found]
-    full = [sum(len(t) for t, _ in lines[a:b]) for a, b in found]
+    found = stretches(np.array([len(t) for t, _, _ in lines], np.int64))
+    plain = [sum(len(t) - linked for t, linked, _ in lines[a:b]) for a, b in found]
+    full = [sum(len(t) for t, _, _ in lines[a:b]) for a, b in found]
     most = max(plain, default=0)
-    kept = [s for s, n, f in zip(found, plain, full) if n and n >= ALSO * most and 2 * n >= f]
-    return "\n\n".join(t for a, b in kept for t, _ in lines[a:b] if t)
+    if not most:
+        return ""
+    weights: Counter[int] = Counter()
+    first, end = found[plain.index(most)]
+    for t, linked, home in lines[first:end]:
+        weights[home] += len(t) - linked
+    main = weights.most_common(1)[0][0]
+    kept = [(a, b) for (a, b), n, f in zip(found, plain, full)
+            if main and any(t and home == main for t, _, home in lines[a:b]) or n and n >= ALSO * most and 2 * n >= f]
+    return "\n\n".join(t for a, b in kept for t, _, _ in lines[a:b] if t)
 
 
 def extract(pages: DataFrame, html_column: str = "html", column: str = "text") -> DataFrame:
