@@ -23,6 +23,9 @@ from dronewatch.sources.workdir import shared_root
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LINK = r"""(?i)href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>:]+)"""
 
+#: Edges and scores a task handles in a round.
+TASK_ROWS = 100_000
+
 
 def host_of(url: Column) -> Column:
     """What stands between the first `://` and the next `/`, `?` or `#`, in lower case."""
@@ -57,12 +60,14 @@ def links(pages: DataFrame, host: str = "host", html: str = "html") -> DataFrame
             .groupBy("src", "dst").agg(F.sum("count").alias("n")))
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, rounds: int = 8, damping: float = 0.85) -> DataFrame:
+def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Personalised PageRank of trust along the edges and of distrust against them.
 
     seeds: (host, trust, distrust). Returns the same columns for every host
-    that either reaches. Each round is checkpointed, so the loss of an
-    executor repeats one round at most.
+    that either reaches, however far. Every round moves on what the last one
+    brought, until that is at most `tolerance` of the score of each host; no
+    later round would bring a larger share. Each round is checkpointed, so the
+    loss of an executor repeats one round at most.
     """
     shared_root(edges.sparkSession)
     both = edges.select(F.lit("trust").alias("kind"), "src", "dst", "n").unionByName(
@@ -70,14 +75,19 @@ def propagate(edges: DataFrame, seeds: DataFrame, rounds: int = 8, damping: floa
     out = both.groupBy("kind", "src").agg(F.sum("n").alias("total"))
     steps = both.join(out, ["kind", "src"]).select(
         "kind", "src", "dst", (damping * F.col("n") / F.col("total")).alias("share")).checkpoint()
-    start = seeds.selectExpr("host", "stack(2, 'trust', double(trust), 'distrust', double(distrust)) AS (kind, score)"
-                             ).where("score > 0").checkpoint()
-    score = start
-    for _ in range(rounds):
-        moved = (score.withColumnRenamed("host", "src").join(steps, ["kind", "src"])
-                 .select("kind", F.col("dst").alias("host"), (F.col("score") * F.col("share")).alias("score")))
-        score = (moved.unionByName(start.select("kind", "host", (F.col("score") * (1 - damping)).alias("score")))
-                 .groupBy("kind", "host").agg(F.sum("score").alias("score")).checkpoint())
+    score = (seeds.selectExpr("host", "stack(2, 'trust', double(trust), 'distrust', double(distrust)) AS (kind, score)")
+             .where("score > 0").select("kind", "host", (F.col("score") * (1 - damping)).alias("score"))
+             .withColumn("new", F.col("score")).checkpoint())
+    # There are many rounds and each leaves files per task, so tasks are as few as the graph allows.
+    tasks = 1 + (steps.count() + score.count()) // TASK_ROWS
+    steps, score = steps.coalesce(tasks), score.coalesce(tasks)
+    while score.where(F.col("new") > tolerance * F.col("score")).limit(1).count():
+        moved = (score.where("new > 0").select("kind", F.col("host").alias("src"), "new").join(steps, ["kind", "src"])
+                 .select("kind", F.col("dst").alias("host"), (F.col("new") * F.col("share")).alias("new"))
+                 .coalesce(tasks))
+        score = (score.withColumn("new", F.lit(0.0)).unionByName(moved.withColumn("score", F.col("new")))
+                 .groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("new").alias("new"))
+                 .coalesce(tasks).checkpoint())
     return score.groupBy("host").agg(
         *(F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k)
           for k in ("trust", "distrust")))
