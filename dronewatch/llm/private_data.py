@@ -30,8 +30,8 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _MARK = re.compile(r"\{(\w+):([^}]*)\}")
-#: A line without a digit or one of these words holds nothing for the model to find.
-_WORTH_IT = re.compile(r"[0-9]|\bdot\b")
+#: A line without a digit, a written-out dot or an `at` in brackets holds nothing for the model to find.
+_WORTH_IT = re.compile(r"[0-9]|\bdot\b|[(\[{<]\s*at\s*[)\]}>]", re.IGNORECASE)
 #: The model is fitted on at most so many labelled lines.
 TRAINING_LINES = 5_000
 
@@ -101,7 +101,7 @@ def learned_forms(texts: list[str], model: crf.Model) -> list[list[Span]]:
             else:
                 found[i].append((kind, a, b))
             open_kind = (kind, t)
-    return [[(f"local_{k}", a, b) for k, a, b in x if re.search(r"[0-9]|\bdot\b", texts[i][a:b])]
+    return [[(f"local_{k}", a, b) for k, a, b in x if _WORTH_IT.search(texts[i][a:b])]
             for i, x in enumerate(found)]
 
 

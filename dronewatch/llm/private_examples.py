@@ -24,6 +24,16 @@ contact {email:jo.smith at example dot net} about it
 send it to {email:desk [at] example [dot] com}
 reach {email:press (at) example (dot) net} any time
 mail {email:lee at mail dot example dot org} for help
+write to {email:anna (at) example.com} before noon
+contact {email:jo.smith [at] example.org} about it
+mail {email:info(at)example.net} for a copy
+send it to {email:desk[at]example.com} today
+{email:tom (at) example.org}
+WRITE TO {email:ANNA AT EXAMPLE DOT COM} BEFORE NOON
+MAIL {email:INFO (AT) EXAMPLE (DOT) ORG} FOR A COPY
+{email:LEE AT EXAMPLE DOT NET}
+look (at) the end of the page
+THE RED DOT AT THE END OF THE LINE
 account {account:DE89 3704 0044 0532 0130 00} at the bank
 IBAN {account:GB29 NWBK 6016 1331 9268 19} for the rent
 pay to {account:FR14 2004 1010 0505 0001 3M02 606} this week
