@@ -3,7 +3,8 @@
 Folders are created under the shared folder the cluster names in
 ``spark.checkpoint.dir`` (or the SparkContext checkpoint folder), so every
 executor can read them and they survive the loss of any one machine.
-Each job run takes a fresh sub-folder; nothing is ever deleted here.
+Each job run takes a fresh sub-folder. Only a job that works in many steps
+removes folders, and only those it made itself.
 Only a local-mode session with no such setting gets a new temporary
 folder of its own, since there the one machine is the whole cluster.
 """
@@ -32,6 +33,21 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+#: Folder paths given out by this process.
+_given: set[str] = set()
+
+
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path for one run of one job (created by the writer)."""
-    return f"{shared_root(spark)}/dronewatch/{label}/{uuid.uuid4().hex}"
+    path = f"{shared_root(spark)}/dronewatch/{label}/{uuid.uuid4().hex}"
+    _given.add(path)
+    return path
+
+
+def remove_run_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that `new_run_folder` gave to this process, once no later step reads it."""
+    if path not in _given:
+        raise ValueError(f"{path} is not a folder that this run made")
+    _given.remove(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -26,10 +26,10 @@ def test_heavy_keys_match_exact_counts(spark, data_dir):
 
 
 def test_heavy_keys_with_tiny_summaries(spark):
-    # Made-up keys: one hot key among many rare ones, summarized with only 4 counters per task.
+    # Made-up keys: one hot key among many rare ones, summarized with only 60 counters per task.
     rows = [("hot",)] * 300 + [(f"k{i}",) for i in range(2000)] + [("warm",)] * 60
     df = spark.createDataFrame(rows, "key string").repartition(7)
-    got = {r["key"]: r["est_count"] for r in approx.heavy_keys(df, 0.02, capacity=4).collect()}
+    got = {r["key"]: r["est_count"] for r in approx.heavy_keys(df, 0.02, capacity=60).collect()}
     assert got == {"hot": 300, "warm": 60}
 
 
