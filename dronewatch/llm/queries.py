@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dronewatch.llm import byte_bpe, host_trust, jaccard_join, main_text, mixing, near_vectors, private_data, quality, secrets, token_store
+from dronewatch.llm import (byte_bpe, centroids, host_trust, jaccard_join, main_text, mixing, near_vectors, private_data,
+                            quality, secrets, survival, token_store, word_pieces)
 from dronewatch.sources.workdir import new_run_folder
 
 
@@ -82,3 +83,18 @@ def near_vectors_kept(spark: SparkSession, root: str) -> DataFrame:
     found = near_vectors.near_copies(table(spark, root, "embeddings"))
     return found.select("vec_id", "n_links", F.col("group").alias("component_id"),
                         F.coalesce(F.col("vec_id") == F.col("group"), F.lit(False)).alias("kept"))
+
+
+def word_piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document with SentencePiece, decode it again, and give digests of both."""
+    return word_pieces.round_trip(table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The embeddings in 40 clusters, with how tight each cluster is."""
+    return centroids.cluster(table(spark, root, "embeddings"), k=40, rounds=5, size=64, seed=2)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five filters removes per language, alone and after others, in every order."""
+    return survival.audit(table(spark, root, "documents"), table(spark, root, "labels"))
