@@ -1,8 +1,11 @@
-"""Retrieval of reports by position and time."""
+"""Distances, a grid of cells around the globe, and retrieval of reports by position and time."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dronewatch.functions.rules import position_in_range
@@ -19,6 +22,55 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM):
     return F.lit(2 * radius_km) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
 
 
+@dataclass(frozen=True)
+class CellGrid:
+    """Cells at least `radius_km` high and wide, so that a circle of that radius meets few of them.
+
+    Bands of equal height run along the parallels; each is cut in equal columns, fewer towards the poles.
+    Columns are counted around the globe, so the 180th meridian is a border like any other, and near a pole a
+    circle takes in all columns of the bands around it.
+    """
+
+    radius_km: float
+
+    @property
+    def degrees(self) -> float:
+        """The radius as an angle, a little enlarged against rounding."""
+        return math.degrees(self.radius_km / EARTH_RADIUS_KM) * (1 + 1e-9) + 1e-9
+
+    def _columns(self, band: Column) -> Column:
+        """How many columns a band has."""
+        edge = F.greatest(F.abs(band * self.degrees - 90), F.abs((band + 1) * self.degrees - 90))
+        return F.greatest(F.lit(1), F.floor(360 / self.degrees * F.cos(F.radians(F.least(edge, F.lit(90.0))))))
+
+    def _band(self, latitude: Column) -> Column:
+        return F.floor((latitude + 90) / self.degrees)
+
+    @staticmethod
+    def _cell(band: Column, column: Column, columns: Column) -> Column:
+        return F.shiftleft(band.cast("long"), 32) + F.pmod(column, columns)
+
+    def cell(self, latitude: Column, longitude: Column) -> Column:
+        """The cell of a position in range."""
+        band = self._band(latitude)
+        columns = self._columns(band)
+        return self._cell(band, F.floor((longitude + 180) / 360 * columns), columns)
+
+    def cells_around(self, latitude: Column, longitude: Column) -> Column:
+        """Every cell that holds a position within the radius of this one, once."""
+        reach = F.when(F.abs(latitude) + self.degrees >= 90, F.lit(180.0)).otherwise(F.degrees(F.asin(F.least(
+            F.lit(1.0), F.lit(math.sin(math.radians(self.degrees))) / F.cos(F.radians(latitude))))) * (1 + 1e-9) + 1e-9)
+
+        def in_band(band: Column) -> Column:
+            columns = self._columns(band)
+            first, last = (F.floor((longitude + side + 180) / 360 * columns) for side in (-reach, reach))
+            return F.transform(F.sequence(first, F.least(last, first + columns - 1)), lambda c: self._cell(band, c, columns))
+
+        bands = F.sequence(self._band(F.greatest(latitude - self.degrees, F.lit(-90.0))),
+                           self._band(F.least(latitude + self.degrees, F.lit(90.0))))
+        return F.flatten(F.transform(bands, in_band))
+
+
 def reports_near(reports: DataFrame, lat: float, lon: float, radius_km: float) -> DataFrame:
     """Reports within radius_km of (lat, lon), nearest first.
 
@@ -27,7 +79,6 @@ def reports_near(reports: DataFrame, lat: float, lon: float, radius_km: float) -
     Parquet scan and skip row groups; the exact distance is then computed
     only for rows inside the bands.
     """
-    import math
     dlat = math.degrees(radius_km / EARTH_RADIUS_KM)
     cond = position_in_range() & F.col("latitude").between(lat - dlat, lat + dlat)
     if abs(lat) + dlat < 89.0:

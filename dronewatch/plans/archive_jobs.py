@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dronewatch.functions.codec import encode_json
 from dronewatch.operators import alerts as alert_ops
 from dronewatch.operators import analytics, hotspots, incidents, messages
+from dronewatch.schemas import REPORT_COLUMNS, REPORT_TOPIC
 from dronewatch.sources.tables import report_lake
-from dronewatch.sources.topics import write_topic
+from dronewatch.sources.topics import read_topic, write_topic
 from dronewatch.sources.workdir import new_run_folder
 
 
@@ -30,6 +32,17 @@ def reports_encode(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema("key string, value string").parquet(topic)
 
 
+def archive_replay_to_topic(spark: SparkSession, root: str, partitions: int = 8) -> DataFrame:
+    """Publish the archive as report-topic records with positions, oldest report first; returns the records.
+
+    Consumers can read them from any committed position, and decoding them gives the archive's rows back.
+    """
+    topic = new_run_folder(spark, "archive_replay")
+    records = report_lake(spark, root).select(F.col("id").alias("key"), encode_json(REPORT_COLUMNS).alias("value"), "created")
+    write_topic(records, topic, name=REPORT_TOPIC, partitions=partitions, order_by="created")
+    return read_topic(spark, topic)
+
+
 def statistics_documents(reports: DataFrame) -> DataFrame:
     """(section, json): one JSON object per row of the four statistics of the page."""
     def section(name: str, df: DataFrame) -> DataFrame:

@@ -52,6 +52,16 @@ COMMIT = T.StructType([
     T.StructField("commit_time", T.TimestampType()),
 ])
 
+# An alert of the tracing alert topic: its own position, and that of the report that raised it.
+TRACED_ALERT = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("report_partition", T.IntegerType()),
+    T.StructField("report_offset", T.LongType()),
+])
+
 # The ten event types drones are built to report, in the producers' order.
 KNOWN_EVENT_TYPES = (
     "earthquake", "tsunami", "wildfire", "flood", "attack",

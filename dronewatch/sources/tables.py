@@ -1,4 +1,4 @@
-"""The four tables of a drone-report system, stored as Parquet under one folder.
+"""The five tables of a drone-report system, stored as Parquet under one folder.
 
 A table named NAME lives at ``<root>/NAME.parquet``, either a single file
 or a folder of Parquet files; both are read alike.
@@ -7,21 +7,24 @@ or a folder of Parquet files; both are read alike.
   timestamp, key, value);
 * report_lake: the archive of typed reports;
 * alert_feed: records of the alert topic;
-* consumer_commits: committed read positions of the consumer groups.
+* consumer_commits: committed read positions of the consumer groups;
+* alert_trace: alerts sent by a job that also names the report behind each.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dronewatch.schemas import COMMIT, MESSAGE, REPORT
+from dronewatch.schemas import COMMIT, MESSAGE, REPORT, TRACED_ALERT
 
 REPORT_FEED = "report_feed"
 REPORT_LAKE = "report_lake"
 ALERT_FEED = "alert_feed"
 CONSUMER_COMMITS = "consumer_commits"
+ALERT_TRACE = "alert_trace"
 
-SCHEMAS = {REPORT_FEED: MESSAGE, ALERT_FEED: MESSAGE, REPORT_LAKE: REPORT, CONSUMER_COMMITS: COMMIT}
+SCHEMAS = {REPORT_FEED: MESSAGE, ALERT_FEED: MESSAGE, REPORT_LAKE: REPORT, CONSUMER_COMMITS: COMMIT,
+           ALERT_TRACE: TRACED_ALERT}
 
 
 def table_path(root: str, name: str) -> str:
@@ -63,3 +66,7 @@ def alert_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def consumer_commits(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, CONSUMER_COMMITS)
+
+
+def alert_trace(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, ALERT_TRACE)

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("report_feed", "report_lake", "alert_feed", "consumer_commits")
+TABLES = ("report_feed", "report_lake", "alert_feed", "consumer_commits", "alert_trace")
 
 
 @pytest.fixture(scope="session")
