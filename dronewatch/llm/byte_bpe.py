@@ -70,15 +70,15 @@ def token_bytes(path: str) -> list[bytes]:
     return out
 
 
-@lru_cache(maxsize=2)
 def piece_encoder(path: str) -> PieceEncoder:
+    """An encoder that keeps the pieces it has seen: make one per task, so that they go with it."""
     made = tokenizer(path)
     return PieceEncoder(lambda pieces: [e.ids for e in made.encode_batch_fast(pieces, add_special_tokens=False)])
 
 
-def encode_texts(texts: list[str], path: str) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(texts: list[str], encoder: PieceEncoder) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts one after the other, and where each text's ids end."""
-    return piece_encoder(path)([_PIECE.findall(t) for t in texts])
+    return encoder([_PIECE.findall(t) for t in texts])
 
 
 def decode(ids: list[int], path: str) -> bytes:
@@ -103,8 +103,9 @@ def encode(docs: DataFrame, path: str, text: str = "text", column: str = "ids")
     body = f"c{plain.index(text)}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = piece_encoder(path)
         for batch in in_parts(batches, body):
-            ids, ends = encode_texts(texts_of(batch, body), path)
+            ids, ends = encode_texts(texts_of(batch, body), encoder)
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)),
                                              pa.array(ids.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, "ids"])
@@ -116,9 +117,9 @@ def encode(docs: DataFrame, path: str, text: str = "text", column: str = "ids")
 def round_trip(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: key, n_tokens and digests of its ids and of the bytes they decode to."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digits = [str(i) for i in range(len(token_bytes(path)))]
+        encoder, digits = piece_encoder(path), [str(i) for i in range(len(token_bytes(path)))]
         for batch in in_parts(batches):
-            ids, ends = encode_texts(texts_of(batch), path)
+            ids, ends = encode_texts(texts_of(batch), encoder)
             rows, at = [], 0
             for end in ends.tolist():
                 own = ids[at:end].tolist()

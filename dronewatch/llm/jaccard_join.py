@@ -6,15 +6,20 @@ a pivot tell which documents can be near each other:
 
 1. Nearly all documents of a corpus have the greatest possible distance to
    any pivot, so regions cannot start from arbitrary pivots. Documents that
-   agree in a band of min-hashes are gathered first; the transitive groups
-   are the Voronoi regions, each around its member of least hash. A linked
-   pair is in one region but for a chance below 1 in 10 million.
-2. In a region of more than BLOCK documents, the distance to the pivot sorts
-   them into rings as wide as the link distance. By the triangle inequality
-   a linked pair lies in one ring or in two neighbouring ones; documents are
-   copied to the neighbours, and to no others.
-3. Rings are cut in blocks, pairs of blocks are joined exactly in separate
-   tasks, and only as many links leave a task as keep its documents connected.
+   agree in a band of min-hashes meet first, and are tied where signatures of
+   all their min-hashes are alike enough. The tied groups are the Voronoi
+   regions, each around its member of least hash. Documents that merely share
+   a template meet but are not tied. A linked pair is in one region but for a
+   chance below 1 in 10 million.
+2. The documents of a small region are compared with each other. In a large
+   one they are compared with the pivot first: those linked with it are
+   connected, and need no comparison among themselves. The others lie in rings
+   as wide as the link distance. By the triangle inequality a linked pair lies
+   in one ring or in two neighbouring ones; documents are copied to the
+   neighbours that exist, and to no others.
+3. Rings are cut in blocks of bounded size, pairs of blocks are joined exactly
+   in separate tasks, and only as many links leave a task as keep its
+   documents connected.
 
 Documents with equal sets are one vertex throughout, however many there are.
 
@@ -26,12 +31,12 @@ name a group while another id is there. An empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import log
+from math import log, sqrt
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dronewatch.llm import shingles
@@ -42,7 +47,11 @@ from dronewatch.sources.workdir import new_run_folder, shared_root
 BAND_ROWS = 5
 #: Chance that a pair exactly at the threshold agrees in no band.
 MISSED = 5e-8
+#: A block holds about so many documents, and so many shingles, at most.
 BLOCK = 512
+BLOCK_SHINGLES = 500_000
+#: A band shared by more documents is cut in blocks.
+BUCKET = 4096
 #: Equal sets are reported once per task, among the last so many.
 SEEN_LIMIT = 1_000_000
 
@@ -51,8 +60,14 @@ def n_bands(percent: int) -> int:
     return int(log(MISSED) / log(1 - (percent / 100) ** BAND_ROWS)) + 1
 
 
+def least_agreement(percent: int) -> int:
+    """Minima of two linked documents that agree in two bits: six standard deviations below what is expected."""
+    count, share = n_bands(percent) * BAND_ROWS, percent / 100 + (1 - percent / 100) / 4
+    return int(count * share - 6 * sqrt(count * share * (1 - share)))
+
+
 def sketch(docs: DataFrame, width: int, percent: int, key: str, text: str) -> DataFrame:
-    """Per document: key, text_hash, n_shingles, set_hash and bands (null where the task had the set before)."""
+    """Per document: key, text_hash, n_shingles, set_hash, bands and signature (null where the task had the set before)."""
     count = n_bands(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,33 +77,85 @@ def sketch(docs: DataFrame, width: int, percent: int, key: str, text: str) -> Da
             hashes = [shingles.set_hash(s) if len(s) else None for s in sets]
             seen = seen if len(seen) < SEEN_LIMIT else set()
             new = [h is not None and h not in seen and not seen.add(h) for h in hashes]
-            found = iter(shingles.bands([s for s, n in zip(sets, new) if n], count, BAND_ROWS) if any(new) else [])
+            fresh = [s for s, n in zip(sets, new) if n]
+            found = zip(*shingles.bands(fresh, count, BAND_ROWS)) if fresh else iter(())
+            made = [next(found) if n else (None, None) for n in new]
             yield pa.RecordBatch.from_arrays(
                 [batch["key"], batch["text_hash"], pa.array(map(len, sets), pa.int64()), pa.array(hashes, pa.int64()),
-                 pa.array([next(found) if n else None for n in new], pa.list_(pa.int64()))],
-                names=["key", "text_hash", "n_shingles", "set_hash", "bands"])
+                 pa.array([b for b, _ in made], pa.list_(pa.int64())),
+                 pa.array([s if s is None else s.tobytes() for _, s in made], pa.binary())],
+                names=["key", "text_hash", "n_shingles", "set_hash", "bands", "signature"])
+        shingles.forget_words()
 
     chosen = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"),
                          F.xxhash64(F.col(f"`{text}`")).alias("text_hash"))
     return chosen.mapInArrow(run, f"key {chosen.schema['key'].dataType.simpleString()}, text_hash long, "
-                                  "n_shingles long, set_hash long, bands array<long>")
+                                  "n_shingles long, set_hash long, bands array<long>, signature binary")
 
 
-def regions(sketched: DataFrame) -> DataFrame:
-    """(set_hash, pivot, blocks): the region of every set that agrees with another one in a band."""
-    members = sketched.where("bands IS NOT NULL").select("set_hash", F.explode("bands").alias("band"))
-    least = (members.groupBy("band").agg(F.min("set_hash").alias("least"), F.max("set_hash").alias("most"))
-             .where("least < most").drop("most"))
-    ties = members.join(least, "band").where("set_hash != least").select(
-        F.col("least").alias("src"), F.col("set_hash").alias("dst")).distinct()
-    region = connected_components(ties).select(F.col("vid").alias("set_hash"), F.col("label").alias("pivot"))
-    sizes = region.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    return region.join(sizes, "pivot")
+def connect(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Labels after joining the groups of a[i] and b[i]; a group's label is its smallest member."""
+    while True:
+        low, high = np.minimum(label[a], label[b]), np.maximum(label[a], label[b])
+        apart = low < high
+        if not apart.any():
+            return label
+        np.minimum.at(label, high[apart], low[apart])
+        while (label[label] != label).any():
+            label = label[label]
 
 
-def jaccard(a: np.ndarray, b: np.ndarray) -> float:
-    both = len(np.intersect1d(a, b, assume_unique=True))
-    return both / (len(a) + len(b) - both)
+def alike(bucket: np.ndarray, signature: np.ndarray, n_minima: int, least: int) -> np.ndarray:
+    """For every row, the first row of those it is tied with, directly or through others, in its bucket.
+
+    Rows of one bucket lie together. Each is compared with the rows after it, of all buckets at once; rows that
+    are tied already are not compared again.
+    """
+    label = np.arange(len(bucket))
+    at, step = np.arange(len(bucket)), 1
+    while len(at):
+        at = at[at + step < len(bucket)]
+        at = at[bucket[at] == bucket[at + step]]
+        apart = at[label[at] != label[at + step]]
+        near = apart[shingles.agreeing(signature[apart], signature[apart + step], n_minima) >= least]
+        if len(near):
+            label = connect(label, near, near + step)
+        step += 1
+    return label
+
+
+def ties(sketched: DataFrame, percent: int) -> DataFrame:
+    """(src, dst): shingle sets that share a band and are alike by their signatures, as few as connect them all."""
+    members = sketched.where("bands IS NOT NULL").select("set_hash", "signature", F.explode("bands").alias("band"))
+    shared = (members.groupBy("band").agg(F.min("set_hash").alias("least"), F.max("set_hash").alias("most"),
+                                          F.ceil(F.count(F.lit(1)) / BUCKET).cast("int").alias("blocks"))
+              .where("least < most").select("band", "blocks"))
+    own = F.pmod(F.xxhash64("set_hash"), F.col("blocks")).cast("int")
+    met = (members.join(shared, "band").withColumn("own", own)
+           .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+           .select(F.xxhash64("band", F.least("own", "with"), F.greatest("own", "with")).alias("bucket"), "set_hash", "signature"))
+    n_minima, least = n_bands(percent) * BAND_ROWS, least_agreement(percent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found(rows: pa.Table) -> pa.RecordBatch:
+            ids = rows["set_hash"].to_numpy()
+            signature = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint64).reshape(len(ids), -1)
+            first = ids[alike(rows["bucket"].to_numpy(), signature, n_minima, least)]
+            new = first != ids
+            return pa.RecordBatch.from_arrays([pa.array(first[new]), pa.array(ids[new])], names=["src", "dst"])
+
+        held = None
+        for batch in batches:
+            held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+            buckets = held["bucket"].to_numpy()
+            last = int(np.searchsorted(buckets, buckets[-1])) if len(buckets) else 0
+            if last:  # the last bucket may go on in the next batch
+                yield found(held.slice(0, last))
+                held = held.slice(last)
+        if held is not None and len(held):
+            yield found(held)
+
+    return met.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "src long, dst long").distinct()
 
 
 def links_between(sets: list[np.ndarray], side: np.ndarray, percent: int) -> np.ndarray:
@@ -120,52 +187,72 @@ def links_between(sets: list[np.ndarray], side: np.ndarray, percent: int) -> np.
         label = least
 
 
+def blocks_for(documents: Column, n: Column) -> Column:
+    return F.ceil(F.greatest(documents / BLOCK, n / BLOCK_SHINGLES)).cast("int")
+
+
 def links(docs: DataFrame, sketched: DataFrame, width: int, percent: int, key: str, text: str) -> DataFrame:
     """(src, dst): links between distinct shingle sets that connect all sets linked directly or through others."""
     spark = docs.sparkSession
-    region = regions(sketched)
+    region = connected_components(ties(sketched, percent)).select(F.col("vid").alias("set_hash"), F.col("label").alias("pivot"))
     # One document stands for each set; with its id in the key, many copies of a text spread over all tasks.
-    chosen = (sketched.join(region, "set_hash").groupBy("set_hash", "pivot", "blocks")
+    chosen = (sketched.join(region, "set_hash").groupBy("set_hash", "pivot", "n_shingles")
               .agg(F.min(F.struct("text_hash", "key")).alias("d"))
-              .select("pivot", "blocks", "set_hash", F.col("d.text_hash").alias("h"), F.col("d.key").alias("k")))
+              .select("pivot", "set_hash", "n_shingles", F.col("d.text_hash").alias("h"), F.col("d.key").alias("k")))
     texts = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"),
                         F.xxhash64(F.col(f"`{text}`")).alias("text_hash"))
     texts = texts.join(chosen, (F.col("text_hash") == F.col("h")) & F.col("key").eqNullSafe(F.col("k"))).select(
-        "pivot", "blocks", "set_hash", "text")
+        "pivot", "set_hash", "n_shingles", "text")
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
             packed = [shingles.shingles(t, width).tobytes() for t in texts_of(batch)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(packed, pa.binary())],
                                              names=[*batch.schema.names[:3], "members"])
+        shingles.forget_words()
 
     path = new_run_folder(spark, "shingle-sets")
-    texts.mapInArrow(sets_of, "pivot long, blocks int, set_hash long, members binary").write.parquet(path)
+    texts.mapInArrow(sets_of, "pivot long, set_hash long, n_shingles long, members binary").write.parquet(path)
+    # Equal texts under one key give one set several times.
     sets = spark.read.parquet(path)
+    sizes = sets.groupBy("pivot").agg(blocks_for(F.count(F.lit(1)), F.sum("n_shingles")).alias("blocks"))
     width_of_ring = (1 - percent / 100) * 1.001
 
     @F.pandas_udf("int")
     def ring(members: pd.Series, pivots: pd.Series) -> pd.Series:
-        return pd.Series([int((1 - jaccard(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64))) / width_of_ring)
-                          for a, b in zip(members, pivots)], dtype="int32")
-
-    large = sets.where("blocks > 1")
+        def one(a: np.ndarray, b: np.ndarray) -> int:
+            both = len(np.intersect1d(a, b, assume_unique=True))
+            either = len(a) + len(b) - both
+            return 0 if 100 * both >= percent * either else max(1, int((1 - both / either) / width_of_ring))
+        return pd.Series([one(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in zip(members, pivots)],
+                         dtype="int32")
+
+    large = sets.join(sizes.where("blocks > 1").select("pivot"), "pivot")
     pivots = (large.where("set_hash = pivot").select("pivot", F.col("members").alias("pivot_members"))
               .dropDuplicates(["pivot"]))
-    large = large.join(pivots, "pivot").withColumn("ring", ring("members", "pivot_members")).drop("pivot_members")
-    placed = sets.where("blocks = 1").withColumn("ring", F.lit(0)).unionByName(large).withColumn(
-        "block", F.pmod(F.xxhash64("set_hash"), F.col("blocks")).cast("int"))
-    # Every pair of blocks in the same or in neighbouring rings is one group: (lower ring and block, upper ones).
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    own = F.struct("ring", "block")
-
-    def other(shift: int) -> F.Column:
-        return F.transform(every, lambda b: F.struct((F.col("ring") + shift).alias("ring"), b.alias("block")))
-
-    partners = F.when(F.col("blocks") > 1, F.concat(other(-1), other(0), other(1))).otherwise(other(0))
-    tasks = placed.withColumn("with", F.explode(partners)).select(
-        "pivot", F.least(own, F.col("with")).alias("low"), F.greatest(own, F.col("with")).alias("high"),
-        (own > F.col("with")).alias("upper"), "set_hash", "members")
+    rings = new_run_folder(spark, "shingle-rings")
+    (large.join(pivots, "pivot").select("pivot", "set_hash", "n_shingles", ring("members", "pivot_members").alias("ring"))
+     .write.parquet(rings))
+    ringed = spark.read.parquet(rings)
+    around_pivots = ringed.where("ring = 0 AND set_hash != pivot").select(F.col("pivot").alias("src"), F.col("set_hash").alias("dst"))
+    cut = (ringed.groupBy("pivot", "ring").agg(blocks_for(F.count(F.lit(1)), F.sum("n_shingles")).alias("blocks"))
+           .groupBy("pivot").agg(F.map_from_entries(F.collect_list(F.struct("ring", "blocks"))).alias("cut")))
+    # A small region is a single ring of one block.
+    small = sizes.where("blocks = 1").select("pivot", F.create_map(F.lit(1), F.lit(1)).alias("cut"))
+    placed = (sets.join(small, "pivot").withColumn("ring", F.lit(1))
+              .unionByName(sets.join(ringed.distinct().join(cut, "pivot"), ["pivot", "set_hash", "n_shingles"])))
+    own = F.struct("ring", F.pmod(F.xxhash64("set_hash"), F.col("cut")[F.col("ring")]).cast("int").alias("block"))
+
+    def blocks_of(shift: int) -> Column:
+        """All blocks of the same ring or a neighbouring one, if it exists; the pivot connects its own ring already."""
+        other = F.col("ring") + shift
+        needed = F.col("cut")[other].isNotNull() & ((F.col("ring") > 0) | (other > 0))
+        return F.when(needed, F.transform(F.sequence(F.lit(0), F.col("cut")[other] - 1),
+                                          lambda b: F.struct(other.alias("ring"), b.alias("block")))).otherwise(F.array())
+
+    tasks = (placed.withColumn("own", own).withColumn("with", F.explode(F.concat(blocks_of(-1), blocks_of(0), blocks_of(1))))
+             .select("pivot", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"),
+                     (F.col("own") > F.col("with")).alias("upper"), "set_hash", "members"))
 
     def join_blocks(rows: pd.DataFrame) -> pd.DataFrame:
         ids = rows["set_hash"].to_numpy()
@@ -177,7 +264,7 @@ def links(docs: DataFrame, sketched: DataFrame, width: int, percent: int, key: s
         new = ids[label] != ids
         return pd.DataFrame({"src": ids[new], "dst": ids[label][new]})
 
-    return tasks.groupBy("pivot", "low", "high").applyInPandas(join_blocks, "src long, dst long")
+    return tasks.groupBy("pivot", "low", "high").applyInPandas(join_blocks, "src long, dst long").unionByName(around_pivots)
 
 
 def groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -206,10 +293,13 @@ def without_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key:
     """The documents with one left of every group, the one of smallest key; documents without words all stay."""
     found = groups(docs, width, percent, key, text).where("n_shingles > 0")
     stay = found.groupBy("root").agg(F.min(F.struct(F.col("key").isNull(), "key", "text_hash")).alias("d")).select(
-        F.col("d.key").alias("_key"), F.col("d.text_hash").alias("_hash"))
-    hashed = docs.withColumn("_own", F.xxhash64(F.col(f"`{text}`")))
-    has_words = F.coalesce(F.col(f"`{text}`").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    one_each = (hashed.where(has_words).join(stay, (F.col("_own") == F.col("_hash"))
-                                             & F.col(f"`{key}`").eqNullSafe(F.col("_key")), "left_semi")
-                .dropDuplicates(["_own", key]))
-    return one_each.unionByName(hashed.where(~has_words)).drop("_own")
+        F.col("d.key").alias("stay_key"), F.col("d.text_hash").alias("stay_hash"))
+    plain = docs.columns
+    named = docs.toDF(*(f"c{i}" for i in range(len(plain))))
+    own_key, own_text = f"c{plain.index(key)}", f"c{plain.index(text)}"
+    hashed = named.withColumn("own_hash", F.xxhash64(own_text))
+    has_words = F.coalesce(F.col(own_text).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    one_each = (hashed.where(has_words).join(stay, (F.col("own_hash") == F.col("stay_hash"))
+                                             & F.col(own_key).eqNullSafe(F.col("stay_key")), "left_semi")
+                .dropDuplicates(["own_hash", own_key]))
+    return one_each.unionByName(hashed.where(~has_words)).drop("own_hash").toDF(*plain)

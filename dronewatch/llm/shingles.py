@@ -19,6 +19,11 @@ class _WordHashes(dict):
 _hashes = _WordHashes()
 
 
+def forget_words() -> None:
+    """Free the memory for known words, at the end of a task."""
+    _hashes.clear()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (one to one)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -50,17 +55,27 @@ def set_hash(values: np.ndarray) -> int:
                 + np.uint64(len(values))).astype(np.int64))
 
 
-def bands(sets: list[np.ndarray], n_bands: int, rows: int) -> np.ndarray:
-    """Per set n_bands hashes, each of the minima of `rows` hash functions; all sets must have members.
+def bands(sets: list[np.ndarray], n_bands: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per set n_bands hashes, each of the minima of `rows` hash functions, and a signature; all sets must have members.
 
-    Two sets agree in one band with probability (Jaccard similarity) ** rows.
+    Two sets agree in one band with probability (Jaccard similarity) ** rows. The signature holds two bits of
+    every minimum, to be compared with `agreeing`.
     """
     flat = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
     starts = np.concatenate([[0], np.cumsum([len(s) for s in sets])[:-1]]).astype(np.int64)
     out = np.zeros((len(sets), n_bands), np.uint64)
+    signature = np.zeros((len(sets), -(-n_bands * rows // 32)), np.uint64)
     for b in range(n_bands):
         for r in range(rows):
             i = b * rows + r
-            least = np.minimum.reduceat((flat * _ODD[i]) ^ _FLIP[i], starts)
+            least = np.minimum.reduceat((flat * _ODD[i]) ^ _FLIP[i], starts).astype(np.uint64)
             out[:, b] = mix(out[:, b] + least + np.uint64(i + 1))
-    return out.astype(np.int64)
+            signature[:, i // 32] |= (least & np.uint64(3)) << np.uint64(2 * (i % 32))
+    return out.astype(np.int64), signature
+
+
+def agreeing(a: np.ndarray, b: np.ndarray, n_minima: int) -> np.ndarray:
+    """For rows of two signature tables, how many of their minima agree in both bits."""
+    other = a ^ b
+    other = (other | (other >> np.uint64(1))) & np.uint64(0x5555555555555555)
+    return n_minima - np.bitwise_count(other).sum(axis=1, dtype=np.int64)
