@@ -155,7 +155,8 @@ def ties(sketched: DataFrame, percent: int) -> DataFrame:
         if held is not None and len(held):
             yield found(held)
 
-    return met.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "src long, dst long").distinct()
+    # With the hashes in order, most bands tie a document to the same one, and equal ties merge.
+    return met.repartition("bucket").sortWithinPartitions("bucket", "set_hash").mapInArrow(run, "src long, dst long").distinct()
 
 
 def links_between(sets: list[np.ndarray], side: np.ndarray, percent: int) -> np.ndarray:
@@ -196,8 +197,8 @@ def links(docs: DataFrame, sketched: DataFrame, width: int, percent: int, key: s
     spark = docs.sparkSession
     region = connected_components(ties(sketched, percent)).select(F.col("vid").alias("set_hash"), F.col("label").alias("pivot"))
     # One document stands for each set; with its id in the key, many copies of a text spread over all tasks.
-    chosen = (sketched.join(region, "set_hash").groupBy("set_hash", "pivot", "n_shingles")
-              .agg(F.min(F.struct("text_hash", "key")).alias("d"))
+    chosen = (sketched.where("set_hash IS NOT NULL").groupBy("set_hash", "n_shingles")
+              .agg(F.min(F.struct("text_hash", "key")).alias("d")).join(region, "set_hash")
               .select("pivot", "set_hash", "n_shingles", F.col("d.text_hash").alias("h"), F.col("d.key").alias("k")))
     texts = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"),
                         F.xxhash64(F.col(f"`{text}`")).alias("text_hash"))
