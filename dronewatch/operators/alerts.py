@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dronewatch.functions.rules import raises_alert
-from dronewatch.functions.text import alert_sentence, ntz_hour_start
+from dronewatch.functions.text import alert_sentence, ntz_hour_start, ntz_micros
 from dronewatch.schemas import ALERT_COLUMNS, NOTIFICATION_SUBJECT
 
 LARGEST_FLOAT = 3.4028234663852886e38
@@ -52,6 +52,26 @@ def distinct_alerts(alerts: DataFrame) -> DataFrame:
     return alerts.select(*ALERT_COLUMNS).dropDuplicates(ALERT_COLUMNS)
 
 
+def hourly_digests(alerts: DataFrame, sender: str, recipient: str) -> DataFrame:
+    """One mail per clock hour with the messages of all its alerts, one a line, the most urgent first.
+
+    Most urgent are the greatest danger, then the most survivors, then the earliest time, then the order of the
+    messages' characters. Alerts of one danger, number of survivors and minute are sorted and joined first; an
+    hour then only has to put these parts in order.
+    """
+    if not sender or not recipient:
+        raise ValueError("sender and recipient addresses are required")
+    minute = F.floor(ntz_micros("timestamp") / 60_000_000)
+    parts = (alerts.groupBy(ntz_hour_start("timestamp").alias("hour_start"), "dangerLevel", "survivors", minute.alias("minute"))
+             .agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list(F.struct("timestamp", "message"))).alias("m"))
+             .select("hour_start", "n", F.struct(
+                 (-F.col("dangerLevel").cast("long")).alias("danger"), (-F.col("survivors").cast("long")).alias("survivors"),
+                 "minute", F.array_join("m.message", "\n").alias("text")).alias("part")))
+    return (parts.groupBy("hour_start").agg(F.sum("n").alias("alert_count"), F.sort_array(F.collect_list("part")).alias("parts"))
+            .select("hour_start", "alert_count", F.lit(sender).alias("sender"), F.lit(recipient).alias("recipient"),
+                    F.lit(NOTIFICATION_SUBJECT).alias("subject"), F.array_join("parts.text", "\n").alias("body")))
+
+
 def rule_violations(alerts: DataFrame) -> DataFrame:
     """Distinct (partition, offset) of alerts that the current rule would not raise."""
     return (alerts.filter(~raises_alert("dangerLevel", "survivors"))

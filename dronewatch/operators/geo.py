@@ -12,6 +12,8 @@ from dronewatch.functions.rules import position_in_range
 from dronewatch.schemas import REPORT_COLUMNS
 
 EARTH_RADIUS_KM = 6371.0
+#: Height and width of the cells that name the folders of a lake laid out by day and cell.
+CELL_DEGREES = 10
 
 
 def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM):
@@ -71,20 +73,33 @@ class CellGrid:
         return F.flatten(F.transform(bands, in_band))
 
 
+def _folders(reports: DataFrame, latitudes: tuple[float, float] | None = None, longitudes: tuple[float, float] | None = None,
+             times: tuple[Column, Column] | None = None) -> Column:
+    """In a lake laid out by day and cell, the folders that can hold a range of places and times; true for any other."""
+    wanted = F.lit(True)
+    if not {"day", "cell_lat", "cell_lon"} <= set(reports.columns):
+        return wanted
+    for cell, degrees in (("cell_lat", latitudes), ("cell_lon", longitudes)):
+        if degrees:
+            wanted = wanted & F.col(cell).between(*(math.floor(d / CELL_DEGREES) * CELL_DEGREES for d in degrees))
+    return wanted & F.col("day").between(*(F.to_date(t) for t in times)) if times else wanted
+
+
 def reports_near(reports: DataFrame, lat: float, lon: float, radius_km: float) -> DataFrame:
     """Reports within radius_km of (lat, lon), nearest first.
 
     A latitude band and, away from the poles, a longitude band that contain
     the circle are applied first as plain range filters, which reach the
     Parquet scan and skip row groups; the exact distance is then computed
-    only for rows inside the bands.
+    only for rows inside the bands. Of a lake laid out by day and cell, only
+    the folders of these bands are read.
     """
     dlat = math.degrees(radius_km / EARTH_RADIUS_KM)
-    cond = position_in_range() & F.col("latitude").between(lat - dlat, lat + dlat)
+    cond = position_in_range() & F.col("latitude").between(lat - dlat, lat + dlat) & _folders(reports, (lat - dlat, lat + dlat))
     if abs(lat) + dlat < 89.0:
         dlon = math.degrees(radius_km / (EARTH_RADIUS_KM * math.cos(math.radians(abs(lat) + dlat))))
         if dlon < 180.0 and lon - dlon >= -180.0 and lon + dlon <= 180.0:
-            cond = cond & F.col("longitude").between(lon - dlon, lon + dlon)
+            cond = cond & F.col("longitude").between(lon - dlon, lon + dlon) & _folders(reports, None, (lon - dlon, lon + dlon))
     d = haversine_km(F.lit(float(lat)), F.lit(float(lon)), F.col("latitude").cast("double"),
                      F.col("longitude").cast("double"))
     return (reports.filter(cond).select(*REPORT_COLUMNS, d.alias("distance_km"))
@@ -94,10 +109,14 @@ def reports_near(reports: DataFrame, lat: float, lon: float, radius_km: float) -
 
 def reports_in_box(reports: DataFrame, lat_min: float, lat_max: float, lon_min: float, lon_max: float,
                    t_from: str, t_to: str) -> DataFrame:
-    """Reports inside an inclusive lat/lon box with created in [t_from, t_to)."""
+    """Reports inside an inclusive lat/lon box with created in [t_from, t_to).
+
+    Of a lake laid out by day and cell, only the folders of the box and the time range are read.
+    """
     tf = F.lit(t_from).cast("timestamp_ntz")
     tt = F.lit(t_to).cast("timestamp_ntz")
     return reports.filter(
-        F.col("latitude").between(lat_min, lat_max) & F.col("longitude").between(lon_min, lon_max)
+        _folders(reports, (lat_min, lat_max), (lon_min, lon_max), (tf, tt))
+        & F.col("latitude").between(lat_min, lat_max) & F.col("longitude").between(lon_min, lon_max)
         & ~F.isnan("latitude") & ~F.isnan("longitude")
         & (F.col("created") >= tf) & (F.col("created") < tt)).select(*REPORT_COLUMNS)

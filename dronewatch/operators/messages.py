@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dronewatch.functions.codec import ALERT_FIELDS, REPORT_FIELDS, decode, encode_json
+from dronewatch.functions.repair import repaired_report
 from dronewatch.schemas import ALERT_COLUMNS, REPORT_COLUMNS
 
 
@@ -58,6 +59,18 @@ def alert_rejects(messages: DataFrame) -> DataFrame:
     return rejects(decode_alerts(messages))
 
 
+def mended_reports(messages: DataFrame) -> DataFrame:
+    """Undecodable report messages with known producer faults repaired, each topic position once.
+
+    `value` is the repaired message and the report columns are its fields; `reason` says why it still does not
+    decode, null where it does. `sent` and `fault` are the message as it came and what was wrong with it.
+    """
+    rejected = decode_reports(messages).where("reason IS NOT NULL").dropDuplicates(["partition", "offset"])
+    tried = rejected.select("partition", "offset", "key", F.col("value").alias("sent"), F.col("reason").alias("fault"),
+                            repaired_report(F.col("value")).alias("value"))
+    return decode(tried, REPORT_FIELDS, keep=("partition", "offset", "key", "sent", "fault"))
+
+
 def strict_reports(messages: DataFrame) -> DataFrame:
     """Typed reports; the first invalid message fails the whole job with its reason.
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from dronewatch.operators import alerts as alert_ops
 from dronewatch.operators import approx, feed, messages
-from dronewatch.schemas import ALERT_COLUMNS
+from dronewatch.schemas import ALERT_COLUMNS, REPORT_COLUMNS, REPORT_TOPIC
 from dronewatch.sources.tables import (REPORT_FEED, alert_feed, consumer_commits, report_feed, report_lake,
                                        table_glob)
-from dronewatch.sources.topics import read_topic
+from dronewatch.sources.topics import read_topic, write_topic
 from dronewatch.sources.workdir import new_run_folder
 
 _TOPIC_COLS = ("partition", "offset", "timestamp")
@@ -56,6 +56,21 @@ def report_rejects(spark: SparkSession, root: str) -> DataFrame:
     return _write_read(spark, messages.report_rejects(report_feed(spark, root)), "report_rejects")
 
 
+def quarantine_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Reports saved from quarantine by mending known producer faults; they are published again.
+
+    What cannot be mended stays in the quarantine table, as it came.
+    """
+    run = new_run_folder(spark, "quarantine_repair")
+    messages.mended_reports(report_feed(spark, root)).write.parquet(f"{run}/tried")
+    tried = spark.read.parquet(f"{run}/tried")
+    saved = tried.where("reason IS NULL")
+    write_topic(saved.select("key", "value"), f"{run}/reports", name=REPORT_TOPIC)
+    (tried.where("reason IS NOT NULL").select("partition", "offset", F.col("sent").alias("value"), F.col("fault").alias("reason"))
+     .write.parquet(f"{run}/quarantine"))
+    return saved.select("partition", "offset", *REPORT_COLUMNS)
+
+
 def feed_reject_reasons(spark: SparkSession, root: str) -> DataFrame:
     """Undecodable report messages per partition and reason."""
     return feed.reject_reasons(messages.report_rejects(report_feed(spark, root)))

@@ -49,3 +49,12 @@ def notifications_distinct(spark: SparkSession, root: str, sender: str, recipien
     outbox = new_run_folder(spark, "notifications_distinct")
     alert_ops.build_notifications(alerts, sender, recipient).write.mode("append").parquet(outbox)
     return spark.read.schema(NOTIFICATION).parquet(outbox)
+
+
+def notification_digests(spark: SparkSession, root: str, sender: str, recipient: str) -> DataFrame:
+    """Outbox with one mail per hour that lists the hour's distinct alerts, however often each was published."""
+    alerts = alert_ops.distinct_alerts(messages.valid_alerts(alert_feed(spark, root)))
+    outbox = new_run_folder(spark, "notification_digests")
+    digests = alert_ops.hourly_digests(alerts, sender, recipient)
+    digests.write.mode("append").parquet(outbox)
+    return spark.read.schema(digests.schema).parquet(outbox)

@@ -20,11 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dronewatch.operators.geo import CELL_DEGREES
 from dronewatch.schemas import REPORT, REPORT_COLUMNS
 
 #: An id with one in so many of the lake's rows is hot; its reports are spread over so many join keys.
 HOT_ID_SHARE = 1000
 HOT_ID_SPREAD = 64
+#: Bits of the table that marks reports looked for; with a tenth of so many reports it sorts out nine in ten others.
+FILTER_BITS = 26
 
 
 @contextmanager
@@ -57,6 +60,32 @@ def append(reports: DataFrame, path: str) -> None:
     reports.select(*REPORT_COLUMNS).write.mode("append").parquet(path)
 
 
+def missing_reports(reports: DataFrame, lake: DataFrame) -> DataFrame:
+    """Each distinct report that the lake does not hold; two reports are the same if all seven columns are equal.
+
+    The lake is not shuffled: of its rows, only those from the time span of `reports` are read, and of these
+    only those go on whose hash is marked in a bit table of all reports looked for. The table has 2 ** FILTER_BITS
+    bits at most, so it can be broadcast whatever the number of reports.
+    """
+    def place(df: DataFrame) -> DataFrame:
+        # Adding 0 makes -0.0 and 0.0 one value, as they are in a comparison.
+        same = [F.col(c) + F.lit(0).cast("float") if c in ("latitude", "longitude") else F.col(c) for c in REPORT_COLUMNS]
+        bit = F.pmod(F.xxhash64(*same), F.lit(1 << FILTER_BITS))
+        return df.select(*REPORT_COLUMNS, F.shiftright(bit, 6).alias("_word"), F.pmod(bit, F.lit(64)).cast("int").alias("_bit"))
+
+    wanted = reports.select(*REPORT_COLUMNS).distinct()
+    first, last = wanted.agg(F.min("created"), F.max("created")).first()
+    marks = (place(wanted).groupBy("_word").agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_bit"))).alias("_marks")))
+    held = (place(lake.where(F.col("created").between(F.lit(first), F.lit(last)))).join(F.broadcast(marks), "_word")
+            .where(F.getbit("_marks", F.col("_bit")) == 1).select(*REPORT_COLUMNS).distinct())
+    return wanted.join(held, REPORT_COLUMNS, "left_anti")
+
+
+def catch_up(reports: DataFrame, path: str) -> None:
+    """Append the reports that the lake lacks, each once; running it again adds nothing."""
+    append(missing_reports(reports, scan(reports.sparkSession, path)), path)
+
+
 def register(spark: SparkSession, table: str, path: str) -> None:
     """Create (or point) a catalog table over a lake folder."""
     if spark.catalog.tableExists(table):
@@ -128,7 +157,7 @@ def known_ids(spark: SparkSession, reports: DataFrame, path: str) -> tuple[DataF
     return spark.table(table), spark.read.schema("id string, hot boolean").parquet(f"{path}/hot_{name}")
 
 
-def with_day_cell(reports: DataFrame, cell_deg: int = 10) -> DataFrame:
+def with_day_cell(reports: DataFrame, cell_deg: int = CELL_DEGREES) -> DataFrame:
     """Adds day (date of created) and coarse cell (cell_deg-degree floor), null cells for NaN and for values no int holds."""
     def cell(c):
         return F.when(F.isnan(c), F.lit(None)).otherwise(
@@ -137,7 +166,7 @@ def with_day_cell(reports: DataFrame, cell_deg: int = 10) -> DataFrame:
                           cell("latitude").alias("cell_lat"), cell("longitude").alias("cell_lon"))
 
 
-def write_by_day_cell(reports: DataFrame, path: str, cell_deg: int = 10) -> None:
+def write_by_day_cell(reports: DataFrame, path: str, cell_deg: int = CELL_DEGREES) -> None:
     """Write the lake partitioned by day, cell_lat and cell_lon.
 
     Rows are clustered by the partition values with a REBALANCE, so each
