@@ -23,8 +23,7 @@ than w - u. Every step is an aggregate or a join against one row per
 (type, cell, slot); the only window runs over those slot rows of a cell,
 so no task ever sorts the reports of a crowded cell or slot.
 
-Components are then found by min-label propagation with pointer jumping,
-one checkpointed DataFrame per round, until no label changes.
+The incidents are the connected components of these edges.
 """
 
 from __future__ import annotations
@@ -34,6 +33,7 @@ from pyspark.sql import functions as F
 
 from dronewatch.functions.rules import position_in_range, raises_alert
 from dronewatch.functions.text import ntz_micros
+from dronewatch.operators.components import connected_components
 from dronewatch.schemas import REPORT_COLUMNS
 from dronewatch.sources.workdir import shared_root
 
@@ -86,35 +86,6 @@ def link_edges(vertices: DataFrame, max_gap_us: int = SIX_HOURS_US) -> DataFrame
     return same_slot.unionByName(earlier)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """(vid, label) for every vertex on an edge; label is the smallest vid of its component.
-
-    Each round takes, for every vertex, the smallest label among itself and
-    its neighbours, then jumps each label to its own label (pointer
-    jumping), which halves chain lengths. Rounds stop when nothing changes;
-    the round limit only guards against a non-terminating loop and raises.
-    """
-    und = (edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-           .unionByName(edges.select(F.col("dst").alias("u"), F.col("src").alias("v")))
-           .filter(F.col("u") != F.col("v")).distinct().checkpoint())
-    labels = und.select(F.col("u").alias("vid")).distinct().withColumn("label", F.col("vid")).checkpoint()
-    for _ in range(max_rounds):
-        nbr = (und.join(labels.withColumnRenamed("vid", "v"), "v")
-               .groupBy("u").agg(F.min("label").alias("m")).withColumnRenamed("u", "vid"))
-        stepped = (labels.join(nbr, "vid", "left")
-                   .select("vid", F.col("label").alias("old"),
-                           F.least("label", F.coalesce("m", "label")).alias("label")))
-        parent = stepped.select(F.col("vid").alias("label"), F.col("label").alias("plabel"))
-        jumped = (stepped.join(parent, "label", "left")
-                  .select("vid", "old", F.least("label", F.coalesce("plabel", "label")).alias("label"))
-                  .checkpoint())
-        labels = jumped.select("vid", "label")
-        # The previous label travels with each row, so the check reads the checkpoint only.
-        if jumped.filter(F.col("label") != F.col("old")).limit(1).count() == 0:
-            return labels
-    raise RuntimeError("connected components did not converge")
-
-
 def incident_clusters(reports: DataFrame, max_gap_us: int = SIX_HOURS_US) -> DataFrame:
     """One row per incident of two or more linked alerting reports."""
     vertices = incident_vertices(reports)
