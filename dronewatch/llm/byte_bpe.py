@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from dronewatch.llm.pieces import PieceEncoder, in_parts, texts_of
+from dronewatch.llm.pieces import PieceEncoder, free_name, in_parts, texts_of
 
 #: Unicode white space.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -97,7 +97,7 @@ def character_offsets(ids: list[int], path: str) -> tuple[np.ndarray, np.ndarray
 
 
 def encode(docs: DataFrame, path: str, text: str = "text", column: str = "ids") -> DataFrame:
-    """All columns of `docs` and the token ids of `text` in a new array column."""
+    """All columns of `docs` and the token ids of `text` in a new array column (`column_` if `column` is taken)."""
     plain = docs.columns
     named = docs.toDF(*(f"c{i}" for i in range(len(plain))))
     body = f"c{plain.index(text)}"
@@ -111,7 +111,7 @@ def encode(docs: DataFrame, path: str, text: str = "text", column: str = "ids")
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, "ids"])
 
     out = named.mapInArrow(run, named.schema.simpleString()[7:-1] + ",ids:array<int>")
-    return out.toDF(*plain, column)
+    return out.toDF(*plain, free_name(column, plain))
 
 
 def round_trip(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -15,6 +15,8 @@ import numpy as np
 _RUNS = re.compile(r"[0-9]+|[A-Z]+|[^\W\d_A-Z]+")
 _ENDS = ".,;:!?"
 KNOWN_WORDS = 20_000
+#: Words decoded in one go, of lines cut in pieces of this length with so many more on both sides.
+PLACES, PIECE, MARGIN = 1 << 16, 1000, 50
 
 
 def shape(word: str) -> str:
@@ -48,21 +50,31 @@ class Model:
             self.scores.append(self.weights[:, own].sum(axis=1))
         return n
 
-    def label(self, lines: list[list[str]], at_once: int = 512) -> list[np.ndarray]:
-        """The best label numbers of every line (Viterbi), lines of similar length side by side."""
-        out: list[np.ndarray] = [np.zeros(0, np.int64)] * len(lines)
-        order = sorted((i for i, x in enumerate(lines) if x), key=lambda i: len(lines[i]))
-        for k in range(0, len(order), at_once):
-            some = order[k:k + at_once]
+    def label(self, lines: list[list[str]]) -> list[np.ndarray]:
+        """The best label numbers of every line (Viterbi), pieces of similar length side by side.
+
+        Longer lines are cut in pieces that overlap by 2 * MARGIN words, and each piece labels its middle: words
+        further away could only matter through a single mark of that length.
+        """
+        out = [np.zeros(len(x), np.int64) for x in lines]
+        pieces = [(i, at) for i, x in enumerate(lines) for at in range(0, len(x), PIECE)]
+        spans = [(max(at - MARGIN, 0), min(at + PIECE + MARGIN, len(lines[i]))) for i, at in pieces]
+        order = sorted(range(len(pieces)), key=lambda p: spans[p][1] - spans[p][0])
+        while order:
+            longest = spans[order[-1]][1] - spans[order[-1]][0]
+            some = order[-max(1, PLACES // longest):]
+            del order[-len(some):]
             if len(self.seen) > KNOWN_WORDS:
                 self.seen, self.scores = {}, []
-            sizes = np.array([len(lines[i]) for i in some])
-            words = np.full((len(some), sizes[-1]), -1)
-            for row, i in enumerate(some):
-                words[row, :sizes[row]] = [self.word(w) for w in lines[i]]
+            sizes = np.array([spans[p][1] - spans[p][0] for p in some])
+            words = np.full((len(some), longest), -1)
+            for row, p in enumerate(some):
+                words[row, :sizes[row]] = [self.word(w) for w in lines[pieces[p][0]][slice(*spans[p])]]
             best = _viterbi(_emissions(words, np.array(self.scores)), self.pairs, sizes)
-            for row, i in enumerate(some):
-                out[i] = best[row, :sizes[row]]
+            for row, p in enumerate(some):
+                i, at = pieces[p]
+                own = out[i][at:at + PIECE]
+                own[:] = best[row, at - spans[p][0]:][:len(own)]
         return out
 
 

@@ -61,22 +61,43 @@ _DROPPED = frozenset("nav header footer aside form button select dialog menu hea
 _DROPPED_NAME = re.compile(
     r"(^|[\s_-])(ads?|adverts?|advert(isement|ising)|banner|breadcrumbs?|comments?|replies|cookies?|consent|disclaimer|"
     r"footer|header|masthead|login|signup|menu|nav|navbar|navigation|newsletter|notices?|alert|modal|overlay|popup|"
-    r"pager|pagination|promo|promoted|related|share|sharing|sidebar|side|social|sponsor(ed)?|subscribe|subscription|"
+    r"pager|pagination|promo|promoted|related|share|sharing|sidebar|side(?=$|[\s_]|-(?:bar|column|menu|nav|panel))|social|sponsor(ed)?|subscribe|subscription|"
     r"tags|toolbar|widgets?|disqus)($|[\s_-])", re.IGNORECASE)
 _CONTENT_NAME = re.compile(r"(^|[\s_-])(content|article|story|post|entry)($|[\s_-])", re.IGNORECASE)
 _DROPPED_ROLE = frozenset("navigation banner contentinfo complementary search form alert dialog menu".split())
-_TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
-_NAMES = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
+_TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.DOTALL)
+#: For pages with a tag that never ends: no tag goes on past the next one, so each is read once.
+_SHORT_TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([A-Za-z][^\s/<>]*)((?:[^<>\"']|\"[^\"<>]*\"|'[^'<>]*'|[\"'])*+)(?:>|(?=<)|$)|<[!?][^<>]*>?",
+                        re.DOTALL)
+_TAG_START = re.compile(r"<[!?/A-Za-z]")
+_ATTRIBUTE = re.compile(r"([^\s=\"'/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_TELLING = frozenset(["class", "id", "role", "hidden", "aria-hidden"])
 _SPACE = re.compile(r"\s+")
 
 
+def _attributes(written: str) -> list[tuple[str, str]]:
+    """Names and values of the attributes that tell what an element is for."""
+    return [(name.lower(), "".join(value)) for name, *value in _ATTRIBUTE.findall(written) if name.lower() in _TELLING]
+
+
+def _next_tag(page: str, at: int, pattern: re.Pattern) -> tuple[re.Match | None, re.Pattern]:
+    """The next tag, and the pattern to go on with."""
+    while start := _TAG_START.search(page, at):
+        found = pattern.match(page, start.start())
+        if not found and pattern is _TAG:
+            pattern, found = _SHORT_TAG, _SHORT_TAG.match(page, start.start())
+        if found:
+            return found, pattern
+        at = start.end()
+    return None, pattern
+
+
 def _is_dropped(tag: str, attributes: str, inside_article: bool) -> bool:
     if tag in _DROPPED and not (tag == "header" and inside_article):
         return True
     if tag in ("body", "html", "main", "article") or "=" not in attributes and "hidden" not in attributes:
         return False
-    for name, *value in _NAMES.findall(attributes):
-        said, name = "".join(value), name.lower()
+    for name, said in _attributes(attributes):
         if name == "hidden" or name == "aria-hidden" and said == "true":
             return True
         if name == "role" and said.lower() in _DROPPED_ROLE:
@@ -92,9 +113,8 @@ def _is_content(tag: str, attributes: str) -> bool:
         return True
     if tag not in _BLOCK or tag in ("body", "html") or "=" not in attributes:
         return False
-    return any(said.lower() == "main" if name.lower() == "role" else
-               name.lower() in ("class", "id") and _CONTENT_NAME.search(said)
-               for name, said in ((name, "".join(value)) for name, *value in _NAMES.findall(attributes)))
+    return any(said.lower() == "main" if name == "role" else name in ("class", "id") and _CONTENT_NAME.search(said)
+               for name, said in _attributes(attributes))
 
 
 class OpenElements:
@@ -165,6 +185,7 @@ def lines_of(page: str) -> list[tuple[str, int, int]]:
     in_link = False
     around = OpenElements()
     at = home = 0
+    pattern = _TAG
 
     def close_line() -> None:
         if text:
@@ -175,7 +196,7 @@ def lines_of(page: str) -> list[tuple[str, int, int]]:
             linked.clear()
 
     while at < len(page):
-        m = _TAG.search(page, at)
+        m, pattern = _next_tag(page, at, pattern)
         piece = page[at:m.start() if m else None]
         if piece and around.dropped is None:
             text.append(piece)
@@ -199,11 +220,12 @@ def lines_of(page: str) -> list[tuple[str, int, int]]:
             around.end(tag)
         else:
             around.start(tag)
+        inside_article = "article" in around.tags or bool(around.homes and around.homes[-1])
         if opens:
             around.add(tag, m.end() if tag == "article" else -m.end() if _is_content(tag, m[3]) else 0)
         if around.dropped is not None:
             continue
-        if opens and _is_dropped(tag, m[3], "article" in around.tags):
+        if opens and _is_dropped(tag, m[3], inside_article):
             close_line()
             lines += [("", 0, 0)] * GAP
             around.dropped = len(around.tags) - 1

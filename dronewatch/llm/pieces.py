@@ -92,3 +92,10 @@ def in_parts(batches: Iterable[pa.RecordBatch], text: str = "text",
 def texts_of(batch: pa.RecordBatch, text: str = "text") -> list[str]:
     """The texts of a batch; empty for null."""
     return [t or "" for t in batch[text].to_pylist()]
+
+
+def free_name(name: str, taken: list[str]) -> str:
+    """`name`, with as many underscores after it as it takes to differ from all columns there are."""
+    while name.lower() in {t.lower() for t in taken}:
+        name += "_"
+    return name

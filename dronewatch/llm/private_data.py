@@ -7,7 +7,8 @@ conditional random field over word shapes, trained from a small labelled
 table, marks those. Its marks are added where no fixed form was found.
 
 A null text has no private data. Rows are scanned one by one, so repeated
-rows and ids need no care; an empty table gives an empty result.
+rows and ids need no care; very long texts and lines are scanned whole, in
+bounded memory; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from dronewatch.llm.private_examples import LINES
 from dronewatch.llm.spans import Span, digest, listed, outside
 
 KINDS = ("email", "ip", "card", "phone")
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_BEFORE_AT = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+_DOMAIN = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]+)+")
+#: Starts only where a run of digits does, so that a long run is read once.
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -41,9 +44,24 @@ def _passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def addresses(text: str) -> list[Span]:
+    """E-mail addresses, leftmost first: what can stand before an @ is looked for from the @ to the left."""
+    found, free = [], 0
+    at = text.find("@")
+    while at >= 0:
+        before = text[free:at]
+        name = len(before) - len(before.rstrip(_BEFORE_AT))
+        domain = _DOMAIN.match(text, at + 1) if name else None
+        if domain:
+            found.append(("email", at - name, domain.end()))
+        free = domain.end() if domain else at + 1
+        at = text.find("@", free)
+    return found
+
+
 def fixed_forms(text: str) -> list[Span]:
     """Private data of fixed form, by kind and then start."""
-    found = [("email", *m.span()) for m in _EMAIL.finditer(text)] if "@" in text else []
+    found = addresses(text)
     if re.search("[0-9]", text):
         found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255
                                                                        for p in m[0].split("."))]

@@ -8,8 +8,8 @@ texts again.
 
 Words are runs of characters other than the ASCII blanks (0x20, 0x09-0x0D).
 A null text has no words. Rows are judged one by one, so repeated rows, null
-or repeated ids and further columns need no special care; an empty table
-gives an empty ledger.
+or repeated ids and further columns need no special care; very long texts are
+measured whole; an empty table gives an empty ledger.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
+#: Characters of scripts that put no blanks between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]+"
 WINDOW = 5
 
 #: Rule name -> condition under which a document fails it. The position is the rule's bit.
@@ -29,16 +31,20 @@ RULES: dict[str, str] = {
     "odd_word_length": "word_chars > 20 * n_words OR word_chars < 2 * n_words",
     "symbols": "10 * n_symbols > 3 * n_words",
     "shouting": "2 * n_capitals > word_chars",
+    "little_text": "n_words < 10 AND 2 * n_words + n_unspaced < 20",
+    "odd_spaced_words": "word_chars - n_unspaced > 20 * n_words OR word_chars < 2 * n_words",
 }
 
 #: Policy version -> the rules it applies. A published version never changes; add a new one.
 POLICIES: dict[str, tuple[str, ...]] = {
     "base": ("few_words", "repeated_passages"),
-    "2027-01": tuple(RULES),
+    "2027-01": ("few_words", "repeated_passages", "repeated_lines", "odd_word_length", "symbols", "shouting"),
+    # For corpora that also hold languages written without blanks: there, two characters count as a word.
+    "2027-01-any-script": ("little_text", "repeated_passages", "repeated_lines", "odd_spaced_words", "symbols", "shouting"),
 }
 LATEST = "2027-01"
 
-MEASURES = ["n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup_lines", "n_repeat_words"]
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_capitals", "n_unspaced", "n_lines", "n_dup_lines", "n_repeat_words"]
 
 
 def words(text: Column) -> Column:
@@ -71,6 +77,7 @@ def measure(docs: DataFrame, text: str = "text", keep: list[str] | None = None)
         F.length(F.array_join("w", "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.regexp_replace("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.length("text") - F.length(F.regexp_replace("text", r"\p{Lu}+", ""))).cast("long").alias("n_capitals"),
+        (F.length("text") - F.length(F.regexp_replace("text", UNSPACED, ""))).cast("long").alias("n_unspaced"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.when(F.size("w") >= WINDOW,
@@ -116,8 +123,10 @@ def passes(policy: str = LATEST, failed: str = "failed") -> Column:
 
 
 def passing(docs: DataFrame, policy: str = LATEST, text: str = "text") -> DataFrame:
-    """The documents that break none of a policy's rules."""
-    return ledger(docs, text).where(passes(policy)).select(*(F.col(f"`{c}`") for c in docs.columns))
+    """The documents that break none of a policy's rules, with all their columns whatever their names."""
+    plain = docs.columns
+    named = docs.toDF(*(f"c{i}" for i in range(len(plain))))
+    return ledger(named, f"c{plain.index(text)}").where(passes(policy)).select(*named.columns).toDF(*plain)
 
 
 def ablation(rows: DataFrame, policy: str = LATEST) -> DataFrame:

@@ -8,7 +8,8 @@ in the form of a known digest (MD5, SHA-1, SHA-2) or identifier (UUID, plain
 number) are left out of this second search.
 
 A null text has no secrets. Rows are scanned one by one, so repeated rows and
-ids need no care; an empty table gives an empty result.
+ids need no care; very long texts are scanned whole, in time that grows with
+their length; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ _KNOWN = re.compile(r"[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f
 #: Characters per token below which a string counts as random. Random letters and digits stay
 #: below 1.7, long words of natural languages above 2.2.
 RANDOM_BELOW = 1.9
+PART = 2000
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -65,7 +67,8 @@ def random_strings(text: str, ranks_path: str) -> list[Span]:
     found = []
     for m in _CANDIDATE.finditer(text):
         if not _KNOWN.fullmatch(m[0]):
-            tokens = len(vocabulary(ranks_path).encode_ordinary(m[0]))
+            # Very long strings are encoded in parts: a few more tokens do not matter there.
+            tokens = sum(len(vocabulary(ranks_path).encode_ordinary(m[0][i:i + PART])) for i in range(0, len(m[0]), PART))
             if len(m[0]) < RANDOM_BELOW * tokens:
                 found.append(("random", *m.span()))
     return found

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from hashlib import sha256
+from itertools import accumulate
 
 Span = tuple[str, int, int]
 
@@ -17,7 +19,11 @@ def digest(spans: list[Span]) -> str:
 
 def outside(found: list[Span], others: list[Span]) -> list[Span]:
     """The spans of `found` that overlap none of `others`."""
-    return [s for s in found if all(s[2] <= a or b <= s[1] for _, a, b in others)]
+    ordered = sorted((a, b) for _, a, b in others)
+    starts, ends = [a for a, _ in ordered], list(accumulate((b for _, b in ordered), max))
+    # Of the others that start before a span ends, the one reaching furthest decides.
+    before = [bisect_left(starts, s[2]) for s in found]
+    return [s for s, n in zip(found, before) if not n or ends[n - 1] <= s[1]]
 
 
 def redact(text: str, spans: list[Span]) -> str:

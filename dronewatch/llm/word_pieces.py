@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from dronewatch.llm.pieces import in_parts
+from dronewatch.llm.pieces import free_name, in_parts
 
 MARK = "▁"
 #: More texts at once share more of their words.
@@ -100,7 +100,7 @@ def encode_texts(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def encode(docs: DataFrame, path: str, text: str = "text", column: str = "ids") -> DataFrame:
-    """All columns of `docs` and the token ids of `text` in a new array column."""
+    """All columns of `docs` and the token ids of `text` in a new array column (`column_` if `column` is taken)."""
     plain = docs.columns
     named = docs.toDF(*(f"c{i}" for i in range(len(plain))))
     body = f"c{plain.index(text)}"
@@ -113,7 +113,7 @@ def encode(docs: DataFrame, path: str, text: str = "text", column: str = "ids")
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, "ids"])
 
     out = named.mapInArrow(run, named.schema.simpleString()[7:-1] + ",ids:array<int>")
-    return out.toDF(*plain, column)
+    return out.toDF(*plain, free_name(column, plain))
 
 
 def decode(encoded: DataFrame, path: str, ids: str = "ids", column: str = "text") -> DataFrame:
