@@ -21,7 +21,7 @@ from dronewatch.sources.workdir import new_run_folder
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return quality.passing(docs)
+    return quality.passing(docs, policy="2027-01-any-script")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
