@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 
 from dronewatch.llm import shingles
 from dronewatch.llm.pieces import in_parts, texts_of
-from dronewatch.operators.components import connected_components
+from dronewatch.operators.components import connected_components, spread_join
 from dronewatch.sources.workdir import new_run_folder, shared_root
 
 BAND_ROWS = 5
@@ -232,7 +232,8 @@ def links(docs: DataFrame, sketched: DataFrame, width: int, percent: int, key: s
     pivots = (large.where("set_hash = pivot").select("pivot", F.col("members").alias("pivot_members"))
               .dropDuplicates(["pivot"]))
     rings = new_run_folder(spark, "shingle-rings")
-    (large.join(pivots, "pivot").select("pivot", "set_hash", "n_shingles", ring("members", "pivot_members").alias("ring"))
+    total = sets.count()
+    (spread_join(large, pivots, "pivot", "set_hash", total).select("pivot", "set_hash", "n_shingles", ring("members", "pivot_members").alias("ring"))
      .write.parquet(rings))
     ringed = spark.read.parquet(rings)
     around_pivots = ringed.where("ring = 0 AND set_hash != pivot").select(F.col("pivot").alias("src"), F.col("set_hash").alias("dst"))
@@ -241,7 +242,8 @@ def links(docs: DataFrame, sketched: DataFrame, width: int, percent: int, key: s
     # A small region is a single ring of one block.
     small = sizes.where("blocks = 1").select("pivot", F.create_map(F.lit(1), F.lit(1)).alias("cut"))
     placed = (sets.join(small, "pivot").withColumn("ring", F.lit(1))
-              .unionByName(sets.join(ringed.distinct().join(cut, "pivot"), ["pivot", "set_hash", "n_shingles"])))
+              .unionByName(sets.join(spread_join(ringed.distinct(), cut, "pivot", "set_hash", total),
+                                    ["pivot", "set_hash", "n_shingles"])))
     own = F.struct("ring", F.pmod(F.xxhash64("set_hash"), F.col("cut")[F.col("ring")]).cast("int").alias("block"))
 
     def blocks_of(shift: int) -> Column:
