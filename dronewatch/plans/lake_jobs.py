@@ -1,10 +1,10 @@
-"""Rewrites of the archive: layout by day and cell, and merge of feed reports by id."""
+"""Rewrites of the archive: layout by day and cell, merge of feed reports by id, and a clean copy."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dronewatch.operators import dedup, messages
+from dronewatch.operators import curation, dedup, messages
 from dronewatch.sources import lake
 from dronewatch.sources.tables import report_feed, report_lake
 from dronewatch.sources.workdir import new_run_folder
@@ -44,3 +44,12 @@ def lake_upsert_from_feed(spark: SparkSession, root: str, table: str = "drone_la
     merged.write.parquet(f"{run}/lake")
     lake.register(spark, table, f"{run}/lake")
     return spark.table(table)
+
+
+def lake_curated(spark: SparkSession, root: str) -> DataFrame:
+    """Write a clean copy of the archive beside it, for statistics; unsound reports go to a quarantine folder."""
+    run = new_run_folder(spark, "lake_curated")
+    reports = report_lake(spark, root)
+    curation.curated(reports).write.parquet(f"{run}/lake")
+    curation.set_aside(reports).write.parquet(f"{run}/quarantine")
+    return lake.scan(spark, f"{run}/lake")
