@@ -233,8 +233,8 @@ def links(docs: DataFrame, sketched: DataFrame, width: int, percent: int, key: s
               .dropDuplicates(["pivot"]))
     rings = new_run_folder(spark, "shingle-rings")
     total = sets.count()
-    (spread_join(large, pivots, "pivot", "set_hash", total).select("pivot", "set_hash", "n_shingles", ring("members", "pivot_members").alias("ring"))
-     .write.parquet(rings))
+    (spread_join(large, pivots, "pivot", "set_hash", total)
+     .select("pivot", "set_hash", "n_shingles", ring("members", "pivot_members").alias("ring")).write.parquet(rings))
     ringed = spark.read.parquet(rings)
     around_pivots = ringed.where("ring = 0 AND set_hash != pivot").select(F.col("pivot").alias("src"), F.col("set_hash").alias("dst"))
     cut = (ringed.groupBy("pivot", "ring").agg(blocks_for(F.count(F.lit(1)), F.sum("n_shingles")).alias("blocks"))
