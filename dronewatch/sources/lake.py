@@ -75,7 +75,8 @@ def missing_reports(reports: DataFrame, lake: DataFrame) -> DataFrame:
 
     wanted = reports.select(*REPORT_COLUMNS).distinct()
     first, last = wanted.agg(F.min("created"), F.max("created")).first()
-    marks = (place(wanted).groupBy("_word").agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_bit"))).alias("_marks")))
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_bit"))
+    marks = place(wanted).groupBy("_word").agg(F.bit_or(mark).alias("_marks"))
     held = (place(lake.where(F.col("created").between(F.lit(first), F.lit(last)))).join(F.broadcast(marks), "_word")
             .where(F.getbit("_marks", F.col("_bit")) == 1).select(*REPORT_COLUMNS).distinct())
     return wanted.join(held, REPORT_COLUMNS, "left_anti")
