@@ -17,7 +17,7 @@ from dronewatch.schemas import NOTIFICATION, REPORT
 from dronewatch.sources import lake
 from dronewatch.sources.tables import ALERT_FEED, REPORT_FEED, report_lake, stream_table
 from dronewatch.sources.workdir import new_run_folder
-from dronewatch.streaming import jobs, live
+from dronewatch.streaming import jobs, ledger, live
 from dronewatch.streaming.state_sink import read_current_state
 
 
@@ -64,6 +64,20 @@ def stream_archive(spark: SparkSession, root: str, run: str | None = None) -> Da
     return spark.read.schema(REPORT).parquet(f"{run}/lake")
 
 
+def stream_report_ledger(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Archive, quarantine and alert from one reading of the report stream; returns what became of each record.
+
+    Under the run's folder, `records` holds the lake and the quarantine, `alert_topic` the alerts and `ledger` the
+    result, which is written anew by each run.
+    """
+    run = run or new_run_folder(spark, "stream_report_ledger")
+    jobs.await_all(ledger.store_outcomes(_reports(spark, root), f"{run}/records", f"{run}/checkpoint/records",
+                                         jobs.AVAILABLE_NOW))
+    jobs.await_all(ledger.publish_stored_alerts(spark, f"{run}/records", f"{run}/alert_topic", f"{run}/checkpoint/alerts"))
+    ledger.ledger(ledger.read_outcomes(spark, f"{run}/records")).write.mode("overwrite").parquet(f"{run}/ledger")
+    return spark.read.schema("partition int, offset bigint, outcome string, copies bigint").parquet(f"{run}/ledger")
+
+
 def _alert_topic_rows(spark: SparkSession, path: str) -> DataFrame:
     """Read back an alert topic folder (key, value) as typed alerts."""
     msgs = spark.read.schema("key string, value string").parquet(path)
