@@ -14,6 +14,9 @@ Validity of a message, with the reason of the first rule that fails:
 * missing_field: empty or null message, or a field absent or null;
 * bad_timestamp: the time is not ``YYYY-MM-DDTHH:MM[:SS[.f{1,9}]]`` or is
   no real date-time. Digits past the sixth are cut off.
+
+Optional fields have no part in this: one that is absent or of another JSON
+type is null.
 """
 
 from __future__ import annotations
@@ -56,7 +59,8 @@ class Field:
 
     kind is 'text' (a JSON string), 'text_or_number' (string, or a number
     kept as its digits), 'time' (a JSON string holding a local date-time),
-    'int' (an integer within 32 bits) or 'float' (any JSON number).
+    'int' (an integer within 32 bits), 'float' (any JSON number),
+    'optional_text' or 'optional_number'.
     """
 
     name: str
@@ -82,13 +86,22 @@ ALERT_FIELDS = (
     Field("message", "text"),
 )
 
+#: Fields that newer drones add to their reports.
+EXTRA_REPORT_FIELDS = (
+    Field("battery", "optional_number"),
+    Field("fw", "optional_text"),
+    Field("note", "optional_text"),
+)
+
 _PARSE_TYPE = {
     "text": T.VariantType(), "text_or_number": T.VariantType(), "time": T.VariantType(),
     "int": T.IntegerType(), "float": T.FloatType(),
+    "optional_text": T.VariantType(), "optional_number": T.VariantType(),
 }
 _OUT_TYPE = {
     "text": T.StringType(), "text_or_number": T.StringType(), "time": T.TimestampNTZType(),
     "int": T.IntegerType(), "float": T.FloatType(),
+    "optional_text": T.StringType(), "optional_number": T.DoubleType(),
 }
 
 
@@ -129,6 +142,10 @@ def _number_as_written(name: str, message: Column, parsed: Column) -> Column:
 
 
 def _typed(f: Field, v: Column, message: Column) -> Column:
+    if f.kind == "optional_text":
+        return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    if f.kind == "optional_number":
+        return F.when(F.schema_of_variant(v).rlike(_NUMBER_TYPE), F.try_variant_get(v, "$", "double"))
     if f.kind == "time":
         text = F.try_variant_get(v, "$", "string")
         return F.when(text.rlike(LOCAL_DATETIME_PATTERN), text.try_cast("timestamp_ntz"))
@@ -157,7 +174,7 @@ def decode(df: DataFrame, fields, value_col: str = "value", keep: tuple[str, ...
     cols = {f.name: j.getField(f.name) for f in fields}
     wrong = F.lit(False)
     missing = F.lit(False)
-    for f in fields:
+    for f in (f for f in fields if not f.kind.startswith("optional")):
         wrong = wrong | _wrong_type(f, cols[f.name])
         missing = missing | _missing(f, cols[f.name])
     typed = {f.name: _typed(f, cols[f.name], F.col("_value")) for f in fields}

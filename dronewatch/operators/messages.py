@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dronewatch.functions.codec import ALERT_FIELDS, REPORT_FIELDS, decode, encode_json
+from dronewatch.functions.codec import ALERT_FIELDS, EXTRA_REPORT_FIELDS, REPORT_FIELDS, decode, encode_json
 from dronewatch.functions.repair import repaired_report
 from dronewatch.schemas import ALERT_COLUMNS, REPORT_COLUMNS
 
@@ -23,6 +23,11 @@ def decode_reports(messages: DataFrame) -> DataFrame:
     return decode(messages, REPORT_FIELDS, keep=_keep(messages))
 
 
+def decode_extended_reports(messages: DataFrame) -> DataFrame:
+    """Like `decode_reports`, with the fields that newer drones add."""
+    return decode(messages, REPORT_FIELDS + EXTRA_REPORT_FIELDS, keep=_keep(messages))
+
+
 def decode_alerts(messages: DataFrame) -> DataFrame:
     """Every alert message with its typed alert fields and `reason` (null when valid).
 

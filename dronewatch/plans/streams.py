@@ -17,7 +17,7 @@ from dronewatch.schemas import NOTIFICATION, REPORT
 from dronewatch.sources import lake
 from dronewatch.sources.tables import ALERT_FEED, REPORT_FEED, report_lake, stream_table
 from dronewatch.sources.workdir import new_run_folder
-from dronewatch.streaming import jobs, ledger, live
+from dronewatch.streaming import jobs, ledger, live, refresh
 from dronewatch.streaming.state_sink import read_current_state
 
 
@@ -161,6 +161,14 @@ def stream_summary_stats(spark: SparkSession, root: str, run: str | None = None)
     return analytics.summary_rows(state)
 
 
+def statistics_refresh(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """The archive's statistics with the feed's reports added; a later run on the same folder adds only new ones."""
+    run = run or new_run_folder(spark, "statistics_refresh")
+    refresh.start_from(report_lake(spark, root), f"{run}/statistics")
+    jobs.await_all(refresh.add_new_reports(_reports(spark, root), f"{run}/statistics", f"{run}/checkpoint"))
+    return refresh.current_statistics(spark, f"{run}/statistics")
+
+
 def stream_hourly_counts(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Reports, alerts and survivors per event type in one-hour windows of report time; none dropped."""
     return _run_aggregate(spark, live.hourly_counts, root, "stream_hourly_counts", run)

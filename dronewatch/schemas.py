@@ -24,6 +24,13 @@ REPORT = T.StructType([
 ])
 REPORT_COLUMNS = [f.name for f in REPORT.fields]
 
+# A report with the fields that newer drones add; they are null in reports stored before.
+EXTENDED_REPORT = T.StructType(REPORT.fields + [
+    T.StructField("battery", T.DoubleType()),
+    T.StructField("fw", T.StringType()),
+    T.StructField("note", T.StringType()),
+])
+
 # An alert message (field names as published on the alert topic).
 ALERT = T.StructType([
     T.StructField("timestamp", T.TimestampNTZType()),

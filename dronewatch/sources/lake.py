@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dronewatch.operators import messages
 from dronewatch.operators.geo import CELL_DEGREES
-from dronewatch.schemas import REPORT, REPORT_COLUMNS
+from dronewatch.schemas import EXTENDED_REPORT, REPORT, REPORT_COLUMNS
 
 #: An id with one in so many of the lake's rows is hot; its reports are spread over so many join keys.
 HOT_ID_SHARE = 1000
@@ -60,6 +61,28 @@ def append(reports: DataFrame, path: str) -> None:
     reports.select(*REPORT_COLUMNS).write.mode("append").parquet(path)
 
 
+def append_extended(records: DataFrame, path: str, rejects_path: str) -> None:
+    """Append the reports of a batch of messages with the extra fields of newer drones; rejects go to a quarantine.
+
+    The lake's older files stay as they are: `scan_extended` reads the new fields as null there, and `scan` reads all
+    files without them. Messages are decoded once. An extra field never makes a report invalid, not even an object
+    that names a field twice.
+    """
+    with session_settings(records.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        decoded = messages.decode_extended_reports(records).persist()
+        try:
+            messages.rejects(decoded).write.mode("append").parquet(rejects_path)
+            (decoded.where(F.col("reason").isNull()).select(*EXTENDED_REPORT.fieldNames())
+             .write.mode("append").parquet(path))
+        finally:
+            decoded.unpersist()
+
+
+def scan_extended(spark: SparkSession, path: str) -> DataFrame:
+    """The whole lake with the fields of newer drones."""
+    return spark.read.schema(EXTENDED_REPORT).parquet(path)
+
+
 def missing_reports(reports: DataFrame, lake: DataFrame) -> DataFrame:
     """Each distinct report that the lake does not hold; two reports are the same if all seven columns are equal.
 
