@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dronewatch.operators import analytics, dedup, geo
+from dronewatch.operators import analytics, dedup, followups, geo
 from dronewatch.sources.tables import report_lake
 
 _ALERT = "((danger_level > 3 AND survivors > 0) OR survivors > 10)"
@@ -324,3 +324,24 @@ WHERE NOT isnan(latitude) AND NOT isnan(longitude)
   AND latitude BETWEEN {BOX['lat_min']} AND {BOX['lat_max']} AND longitude BETWEEN {BOX['lon_min']} AND {BOX['lon_max']}
   AND created >= TIMESTAMP '{BOX['t_from']}' AND created < TIMESTAMP '{BOX['t_to']}'
 """
+
+
+def disaster_followups(spark: SparkSession, root: str, radius_km: float = 200.0, hours: int = 48) -> DataFrame:
+    """Which kinds of disaster follow which within two days and 200 km, how often and how soon."""
+    return followups.disaster_followups(report_lake(spark, root), radius_km, hours)
+
+
+DISASTER_FOLLOWUPS_SQL = f"""
+WITH placed AS (
+  SELECT row_number() OVER () AS number, event_type, created, radians(latitude::DOUBLE) AS lat, radians(longitude::DOUBLE) AS lon
+  FROM (SELECT DISTINCT * FROM report_lake WHERE {_IN_RANGE})),
+pairs AS (
+  SELECT a.number, a.event_type AS first_type, b.event_type AS next_type, epoch_us(b.created) - epoch_us(a.created) AS gap
+  FROM placed a JOIN placed b ON b.created > a.created AND b.created <= a.created + INTERVAL 48 HOURS
+  WHERE 2 * 6371.0 * asin(sqrt(least(1.0, pow(sin((b.lat - a.lat) / 2), 2)
+        + cos(a.lat) * cos(b.lat) * pow(sin((b.lon - a.lon) / 2), 2)))) <= 200)
+SELECT first_type, next_type, count(*) AS pair_count, count(DISTINCT number) AS followed_count,
+       count(DISTINCT number) / (SELECT count(*) FROM placed WHERE event_type = first_type) AS followed_share,
+       avg(gap) / 3.6e9 AS avg_hours
+FROM pairs GROUP BY first_type, next_type
+"""

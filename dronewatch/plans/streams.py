@@ -15,9 +15,9 @@ from pyspark.sql import types as T
 from dronewatch.operators import analytics, messages
 from dronewatch.schemas import NOTIFICATION, REPORT
 from dronewatch.sources import lake
-from dronewatch.sources.tables import ALERT_FEED, REPORT_FEED, report_lake, stream_table
+from dronewatch.sources.tables import ALERT_FEED, ALERT_TRACE, REPORT_FEED, report_lake, stream_table
 from dronewatch.sources.workdir import new_run_folder
-from dronewatch.streaming import jobs, ledger, live, refresh
+from dronewatch.streaming import jobs, ledger, live, overdue, refresh
 from dronewatch.streaming.state_sink import read_current_state
 
 
@@ -161,6 +161,14 @@ def stream_summary_stats(spark: SparkSession, root: str, run: str | None = None)
     return analytics.summary_rows(state)
 
 
+def stream_overdue_alerts(spark: SparkSession, root: str, deadline_minutes: int = 10, run: str | None = None) -> DataFrame:
+    """Reports whose alert was not sent within the deadline, found while both topics are read."""
+    run = run or new_run_folder(spark, "stream_overdue_alerts")
+    jobs.await_all(overdue.warn_overdue(_reports(spark, root), stream_table(spark, root, ALERT_TRACE), f"{run}/overdue",
+                                        f"{run}/checkpoint", deadline_minutes))
+    return overdue.read_warnings(spark, f"{run}/overdue")
+
+
 def statistics_refresh(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """The archive's statistics with the feed's reports added; a later run on the same folder adds only new ones."""
     run = run or new_run_folder(spark, "statistics_refresh")
