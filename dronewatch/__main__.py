@@ -2,6 +2,7 @@
 
     python -m dronewatch archive   --source SRC --lake PATH --rejects PATH --checkpoint PATH [--lenient | --drop-copies]
     python -m dronewatch alert     --source SRC --alerts DST --rejects PATH --checkpoint PATH [--drop-resends]
+    python -m dronewatch ledger    --source SRC --out PATH --alerts PATH --checkpoint PATH
     python -m dronewatch notify    --source SRC --outbox PATH --rejects PATH --checkpoint PATH --sender A --recipient B
                                    [--drop-resends]
     python -m dronewatch stats     --lake PATH --out PATH
@@ -12,7 +13,8 @@ otherwise a folder of Parquet topic records. Streams run until stopped, or
 process what is available and stop with --once. The report archive runs
 every 5 seconds by default (--every). --drop-copies archives each topic
 position once; --drop-resends alerts or mails a message sent again within
-minutes only once. live keeps a statistic of the report stream current in
+minutes only once. ledger archives, quarantines and alerts from one reading of
+the topic, so no message falls between the outputs. live keeps a statistic of the report stream current in
 --out as snapshots (metrics: event_type_counts, alert_counts, summary,
 hourly_counts, cell_alerts, reject_monitor, ingest_delay_by_hour).
 """
@@ -29,7 +31,7 @@ from dronewatch.operators import messages
 from dronewatch.plans.archive_jobs import statistics_documents
 from dronewatch.sources import lake
 from dronewatch.sources.topics import stream_topic
-from dronewatch.streaming import jobs, live
+from dronewatch.streaming import jobs, ledger, live
 
 
 def _source(spark: SparkSession, args, starting: str):
@@ -66,7 +68,7 @@ def _alert_sink(spark: SparkSession, args, records):
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="dronewatch", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
-    p.add_argument("command", choices=["archive", "alert", "notify", "stats", "live"])
+    p.add_argument("command", choices=["archive", "alert", "ledger", "notify", "stats", "live"])
     p.add_argument("--metric", choices=sorted(live.METRICS))
     p.add_argument("--source")
     p.add_argument("--kafka-servers")
@@ -104,6 +106,12 @@ def main(argv: list[str] | None = None) -> int:
             queries = jobs.archive_lenient(records, args.lake, args.rejects, args.checkpoint, trigger)
         else:
             queries = [jobs.archive_strict(records, args.lake, args.checkpoint, trigger)]
+    elif args.command == "ledger":
+        trigger = _trigger(args, jobs.ARCHIVE_EVERY_5S)
+        queries = [ledger.store_outcomes(_source(spark, args, "earliest"), args.out, f"{args.checkpoint}/records", trigger)]
+        if args.once:  # the alerts of all that is stored by then
+            jobs.await_all(queries)
+        queries.append(ledger.publish_stored_alerts(spark, args.out, args.alerts, f"{args.checkpoint}/alerts", trigger))
     elif args.command == "alert":
         queries = _alert_sink(spark, args, _source(spark, args, "earliest"))
     else:

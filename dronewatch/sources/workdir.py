@@ -51,3 +51,9 @@ def remove_run_folder(spark: SparkSession, path: str) -> None:
     _given.remove(path)
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make an empty folder, so that a stream can wait there for its first file; one that exists is left as it is."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)

@@ -9,7 +9,6 @@ reports, not the messages, and goes on from them after a stop.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +18,7 @@ from dronewatch.functions.rules import raises_alert
 from dronewatch.operators import messages
 from dronewatch.operators.alerts import build_alerts
 from dronewatch.schemas import REJECT_COLUMNS, REPORT, REPORT_COLUMNS
+from dronewatch.sources.workdir import make_folder
 from dronewatch.streaming.jobs import ARCHIVE_EVERY_5S, AVAILABLE_NOW, file_query
 
 REJECTED, ALERTED, ARCHIVED = "rejected", "alerted", "archived"
@@ -48,19 +48,15 @@ def store_outcomes(records: DataFrame, path: str, checkpoint: str, trigger: dict
 def publish_stored_alerts(spark: SparkSession, path: str, alert_topic_path: str, checkpoint: str,
                           trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Publish an alert for each stored report that raises one, as unkeyed compact JSON."""
+    make_folder(spark, path)
     stored = spark.readStream.schema(OUTCOME).parquet(path).where(F.col("outcome") == ALERTED)
     return file_query(messages.encode_alerts(build_alerts(stored.select(*REPORT_COLUMNS))), alert_topic_path,
                       checkpoint, trigger)
 
 
 def read_outcomes(spark: SparkSession, path: str) -> DataFrame:
-    """The table of all messages; empty before the first micro-batch."""
-    try:
-        return spark.read.schema(OUTCOME).parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], OUTCOME)
+    """The table of all messages; the folder must exist."""
+    return spark.read.schema(OUTCOME).parquet(path)
 
 
 def archived_reports(spark: SparkSession, path: str) -> DataFrame:

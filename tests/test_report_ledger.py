@@ -4,11 +4,12 @@ import os
 
 from pyspark.sql import functions as F
 
+from dronewatch.__main__ import main
 from dronewatch.operators import messages
 from dronewatch.operators.alerts import build_alerts
 from dronewatch.plans import streams
 from dronewatch.sources.tables import report_feed
-from dronewatch.sources.workdir import new_run_folder
+from dronewatch.sources.workdir import make_folder, new_run_folder
 from dronewatch.streaming import ledger
 
 
@@ -47,3 +48,18 @@ def test_an_empty_topic_gives_an_empty_ledger(spark, data_dir):
     run = new_run_folder(spark, "test_ledger_empty")
     report_feed(spark, f"{data_dir}/odd").limit(0).write.parquet(f"{run}/in/report_feed.parquet")
     assert streams.stream_report_ledger(spark, f"{run}/in", run).count() == 0
+
+
+def test_command_line(spark, data_dir):
+    run = new_run_folder(spark, "test_ledger_command")
+    feed = report_feed(spark, f"{data_dir}/odd")
+    feed.write.parquet(f"{run}/topic")
+    main(["ledger", "--source", f"{run}/topic", "--out", f"{run}/records", "--alerts", f"{run}/alert_topic",
+          "--checkpoint", f"{run}/checkpoint", "--once"])
+    check(spark, run, feed, ledger.ledger(ledger.read_outcomes(spark, f"{run}/records")))
+
+
+def test_a_topic_without_files(spark):
+    run = new_run_folder(spark, "test_ledger_no_files")
+    make_folder(spark, f"{run}/in/report_feed.parquet")
+    assert streams.stream_report_ledger(spark, f"{run}/in", run).count() == 0
