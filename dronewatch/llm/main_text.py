@@ -2,9 +2,10 @@
 
 Markup is stripped from a page, which leaves lines of text (one per block
 element) and empty lines where menus, headers, footers, side columns,
-notices, adverts, forms, comments and scripts stood. Summing text lengths over
-a sliding window of lines gives a curve: it surges where an article begins
-and dives where it ends. Text between a surge and its dive is one stretch.
+notices, adverts, forms, comments and scripts stood. Summing the lengths of text
+outside links over a sliding window of lines gives a curve: it surges where an
+article begins and dives where it ends, at a removed part or at a menu that no
+name gives away. Text between a surge and its dive is one stretch.
 The stretch with most text is the article. All other text in the same
 article element, or else in the same content container, belongs to it too,
 however short; stretches outside belong to it when they are of similar weight
@@ -177,7 +178,7 @@ class OpenElements:
 def lines_of(page: str) -> list[tuple[str, int, int]]:
     """Text lines of a page, how many of their characters are links, and their article or content container (0: none).
 
-    ("", 0, 0) stands where a part was removed.
+    ("", 0, 0) stands where a part was removed. A headline is text even if it is a link.
     """
     lines: list[tuple[str, int, int]] = []
     text: list[str] = []
@@ -201,7 +202,7 @@ def lines_of(page: str) -> list[tuple[str, int, int]]:
         if piece and around.dropped is None:
             text.append(piece)
             home = around.homes[-1] if around.homes else 0
-            if in_link:
+            if in_link and "h1" not in around.tags:
                 linked.append(piece)
         if not m:
             break
@@ -239,6 +240,21 @@ def lines_of(page: str) -> list[tuple[str, int, int]]:
     return lines
 
 
+def menus(lines: list[tuple[str, int, int]]) -> np.ndarray:
+    """For each line, whether it lies in a window of text lines that are links throughout.
+
+    Fewer such lines in a row are no menu: a headline or a source may be a link.
+    """
+    found = np.zeros(len(lines), bool)
+    if len(lines) >= WINDOW:
+        # A removed part counts as text here, so that windows end at it.
+        plain = np.array([max(0, len(t) - linked) if t else 1 for t, linked, _ in lines], np.int64)
+        links = np.flatnonzero(np.convolve(plain, np.ones(WINDOW, np.int64), "valid") == 0)
+        for i in range(WINDOW):
+            found[links + i] = True
+    return found
+
+
 def stretches(sizes: np.ndarray) -> list[tuple[int, int]]:
     """First and past-the-end line of every stretch between a surge and a dive of the windows' sums."""
     if not len(sizes):
@@ -253,7 +269,8 @@ def stretches(sizes: np.ndarray) -> list[tuple[int, int]]:
 def main_text(page: str) -> str:
     """The article's blocks, joined by empty lines."""
     lines = lines_of(page)
-    found = stretches(np.array([len(t) for t, _, _ in lines], np.int64))
+    menu = menus(lines)
+    found = stretches(np.where(menu, 0, np.array([len(t) for t, _, _ in lines], np.int64)))
     plain = [sum(len(t) - linked for t, linked, _ in lines[a:b]) for a, b in found]
     full = [sum(len(t) for t, _, _ in lines[a:b]) for a, b in found]
     most = max(plain, default=0)
@@ -264,9 +281,12 @@ def main_text(page: str) -> str:
     for t, linked, home in lines[first:end]:
         weights[home] += len(t) - linked
     main = weights.most_common(1)[0][0]
-    kept = [(a, b) for (a, b), n, f in zip(found, plain, full)
-            if main and any(t and home == main for t, _, home in lines[a:b]) or n and n >= ALSO * most and 2 * n >= f]
-    return "\n\n".join(t for a, b in kept for t, _, _ in lines[a:b] if t)
+    # Lists of links inside the article's container are part of it.
+    kept = menu & np.array([main != 0 and home == main for _, _, home in lines])
+    for (a, b), n, f in zip(found, plain, full):
+        if main and any(t and home == main for t, _, home in lines[a:b]) or n and n >= ALSO * most and 2 * n >= f:
+            kept[a:b] = True
+    return "\n\n".join(lines[i][0] for i in np.flatnonzero(kept) if lines[i][0])
 
 
 def extract(pages: DataFrame, html_column: str = "html", column: str = "text") -> DataFrame:
