@@ -14,8 +14,9 @@ vectors are compared block by block in separate tasks; a task returns as many
 links as keep its vectors connected, never all pairs. In the end the links of
 each vector are counted exactly within its group, again in blocks.
 
-Null and zero vectors, vectors with null or non-finite components and vectors
-without a label link with nothing. Equal vectors are separate vectors. Null
+Equal vectors of a label are compared once, with their number, however many
+there are; each of them gets the links of all. Null and zero vectors, vectors
+with null or non-finite components and vectors without a label link with nothing. Null
 ids are never chosen to name a group while another id is there. An empty table
 gives an empty result.
 """
@@ -31,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dronewatch.operators.components import connected_components
+from dronewatch.operators.components import connected_components, spread_join
 from dronewatch.sources.workdir import new_run_folder, shared_root
 
 BLOCK = 256
@@ -160,18 +161,29 @@ def near_copies(vectors: DataFrame, cosine: float = 0.93, miss: float = 1e-4, ke
     spark = vectors.sparkSession
     shared_root(spark)
     ready = usable(vectors, key, vector, label)
-    group = connected_components(links(ready, cosine, miss)).select(F.col("vid").alias("row"),
-                                                                    F.col("label").alias("root"))
+    # A digest has a fixed length, so label and digest together name one vector of one label.
+    alike = F.concat(F.sha2("packed", 256), F.col("label").cast("string"))
+    compared = ready.where("packed IS NOT NULL").withColumn("alike", alike)
+    path = new_run_folder(spark, "distinct_vectors")
+    (compared.groupBy("alike", "label", "size", "packed")
+     .agg(F.min("row").alias("row"), F.min("key").alias("key"), F.count(F.lit(1)).alias("copies")).write.parquet(path))
+    distinct = spark.read.parquet(path)
+    group = connected_components(links(distinct, cosine, miss)).select(F.col("vid").alias("row"),
+                                                                       F.col("label").alias("root"))
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         v, may = _near(rows, cosine)
-        return pd.DataFrame({"row": rows["row"], "n": ((np.einsum("id,jd->ij", v, v) >= cosine) & may).sum(axis=1)})
+        near = (np.einsum("id,jd->ij", v, v) >= cosine) & may
+        return pd.DataFrame({"row": rows["row"], "n": near @ rows["copies"].to_numpy(np.int64)})
 
-    grouped = ready.join(group, "row").select("row", "root", "packed")
+    grouped = distinct.join(group, "row").select("row", "root", "packed", "copies")
     counted = (_in_blocks(grouped, ["root"]).groupBy("root", "low", "high").applyInPandas(count, "row long, n long")
                .groupBy("row").agg(F.sum("n").alias("n")))
-    names = ready.join(group, "row").groupBy("root").agg(F.min("key").alias("least"))
-    found = group.join(names, "root").join(counted, "row").select("row", "n", "least")
-    return ready.join(found, "row", "left").select(
-        F.col("key").alias(key), F.coalesce("n", F.lit(0).cast("long")).alias("n_links"),
-        F.coalesce("least", "key").alias("group"))
+    names = distinct.join(group, "row").groupBy("root").agg(F.min("key").alias("least"))
+    linked = group.join(names, "root").join(counted, "row").select("row", "n", "least")
+    found = distinct.join(linked, "row", "left").select(
+        "alike", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("least", "key").alias("group"))
+    rows = compared.select("row", "key", "alike")
+    each = spread_join(rows, found, "alike", "row", rows.count()).select("key", "n_links", "group")
+    alone = ready.where("packed IS NULL").select("key", F.lit(0).cast("long").alias("n_links"), F.col("key").alias("group"))
+    return each.unionByName(alone).select(F.col("key").alias(key), "n_links", F.coalesce("group", "key").alias("group"))
