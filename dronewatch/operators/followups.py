@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dronewatch.functions.rules import position_in_range
@@ -13,6 +13,8 @@ from dronewatch.schemas import REPORT_COLUMNS
 from dronewatch.sources.workdir import new_run_folder
 
 MICROS_PER_HOUR = 3_600_000_000
+#: A cell lasts so many times `hours`: longer cells mean fewer copies of reports, but more comparisons.
+SLOT_SPANS = 2
 
 
 def disaster_followups(reports: DataFrame, radius_km: float = 200.0, hours: int = 48, share: int = CROWDED_SHARE) -> DataFrame:
@@ -21,9 +23,9 @@ def disaster_followups(reports: DataFrame, radius_km: float = 200.0, hours: int
     A report follows another if it was made later by at most `hours` and within `radius_km`. Repeated reports count
     once; those without a real position are left out.
 
-    Reports lie in cells of place and time as large as radius and `hours`, so one is compared with those of the few
-    cells around it. The reports of a crowded cell are dealt to several parts. Pairs are added up per earlier report
-    where they are found, and never stored.
+    Each report lies in one cell of place and time, about as large as radius and `hours`, and is sent to the few cells
+    around it that can hold reports it follows. The reports of a crowded cell are dealt to several parts. All that follow a
+    report thus meet it in one task, which adds up its pairs; they are neither stored nor shuffled.
     """
     spark = reports.sparkSession
     grid, span = CellGrid(radius_km), hours * MICROS_PER_HOUR
@@ -33,22 +35,28 @@ def disaster_followups(reports: DataFrame, radius_km: float = 200.0, hours: int
              ntz_micros("created").alias("at"), F.monotonically_increasing_id().alias("number")).write.parquet(path))
     stored = spark.read.parquet(path)  # so that every later step sees the same numbers
 
-    slot = F.floor(F.col("at") / span)
-    placed = stored.withColumn("cell", F.struct(grid.cell(F.col("lat"), F.col("lon")).alias("place"), slot.alias("slot")))
-    crowded = F.broadcast(crowded_cells(placed, stored.count(), share))
-    later = placed.join(crowded, "cell", "left").select(
-        "cell", F.pmod("number", F.coalesce("parts", F.lit(1))).cast("int").alias("part"),
-        F.col("event_type").alias("next_type"), F.col("lat").alias("next_lat"), F.col("lon").alias("next_lon"),
-        F.col("at").alias("next_at"))
-    earlier = (stored.withColumn("place", F.explode(grid.cells_around(F.col("lat"), F.col("lon"))))
-               .withColumn("slot", F.explode(F.array(slot, slot + 1)))
-               .withColumn("cell", F.struct("place", "slot")).join(crowded, "cell", "left")
-               .select("cell", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part"),
-                       F.col("event_type").alias("first_type"), "lat", "lon", "at", "number"))
+    cell = ["place", "slot"]
+
+    def slot(at: Column) -> Column:
+        return F.floor(at / (SLOT_SPANS * span))
+
+    placed = stored.withColumns({"place": grid.cell(F.col("lat"), F.col("lon")), "slot": slot(F.col("at"))})
+    crowded = F.broadcast(crowded_cells(placed.withColumn("cell", F.struct(*cell)), stored.count(), share)
+                          .select("cell.*", "parts"))
+    parts = F.coalesce("parts", F.lit(1))
+    earlier = placed.join(crowded, cell, "left").select(
+        *cell, F.pmod("number", parts).cast("int").alias("part"), F.col("event_type").alias("first_type"), "lat", "lon",
+        "at", "number")
+    later = (stored.withColumn("place", F.explode(grid.cells_around(F.col("lat"), F.col("lon"))))
+             .withColumn("slot", F.explode(F.sequence(slot(F.col("at") - span), slot(F.col("at"))))).join(crowded, cell, "left")
+             .select(*cell, F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.col("event_type").alias("next_type"),
+                     F.col("lat").alias("next_lat"), F.col("lon").alias("next_lon"), F.col("at").alias("next_at")))
     gap = F.col("next_at") - F.col("at")
     follows = (gap > 0) & (gap <= span) & (F.abs(F.col("lat") - F.col("next_lat")) <= grid.degrees) & (
         haversine_km(F.col("lat"), F.col("lon"), F.col("next_lat"), F.col("next_lon")) <= radius_km)
-    per_report = (earlier.join(later, ["cell", "part"]).where(follows).groupBy("number", "first_type", "next_type")
+    # Grouped by the keys of the join too, the pairs stay in the task that found them.
+    per_report = (earlier.join(later, [*cell, "part"]).where(follows)
+                  .groupBy(*cell, "part", "number", "first_type", "next_type")
                   .agg(F.count(F.lit(1)).alias("pairs"), F.sum(gap.cast("decimal(20,0)")).alias("micros")))
     pairs = per_report.groupBy("first_type", "next_type").agg(
         F.sum("pairs").alias("pair_count"), F.count(F.lit(1)).alias("followed_count"), F.sum("micros").alias("micros"))

@@ -1,6 +1,7 @@
 """Disasters that follow others, against comparing all pairs."""
 
 import random
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -36,6 +37,21 @@ def test_crowds_poles_and_the_180th_meridian(spark, share):
     assert disaster_followups(reports.limit(0)).count() == 0
 
 
+def test_pairs_are_added_up_where_they_are_found(spark):
+    start = datetime(2026, 1, 1)
+    rows = [(f"r{i}", start + timedelta(hours=i), 10.0, 20.0, "flood", 1, 1) for i in range(60)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = disaster_followups(spark.createDataFrame(rows, REPORT))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert [r.pair_count for r in found.collect()] == [sum(min(48, 59 - i) for i in range(60))]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)", plan)
+    assert shuffles and not any("number#" in s for s in shuffles)
+
+
 def test_archive(spark, data_dir):
     for folder in ("odd", "sf0.001"):
         want = norm_rows(duck(f"{data_dir}/{folder}").execute(archive.DISASTER_FOLLOWUPS_SQL).fetchall())
